@@ -19,6 +19,15 @@ from beatflow.plans.common import (
     valid_beat_rows,
     valid_beats_once,
 )
+from beatflow.plans.sql_fragments import (
+    SQL_IS_TEST,
+    SQL_IS_VALIDATION,
+    SQL_VALID_BEATS,
+    sql_bucket,
+    sql_parsed_lines,
+    sql_scored,
+    sql_scores,
+)
 from beatflow.sources.tables import beat_csv_lines, beat_models
 
 # ---------------------------------------------------------------- splits
@@ -220,3 +229,150 @@ def select_strategy(spark: SparkSession, root: str) -> DataFrame:
 def select_family(spark: SparkSession, root: str) -> DataFrame:
     """The single winning family among the kept results."""
     return pick_family(select_strategy(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TRAIN = f"NOT ({SQL_IS_TEST})"
+_CELLS = "cells AS (SELECT label, prediction, count(*) AS n FROM scored GROUP BY label, prediction)"
+_TEST_CELLS = f"WITH {SQL_VALID_BEATS}, {sql_scored(DEFAULT_MODEL_ID, SQL_IS_TEST)}, {_CELLS}"
+
+SPLIT_TRAIN_TEST_SQL = f"""
+WITH {SQL_VALID_BEATS}
+SELECT beat_id, {sql_bucket('split', 'beat_id', 100)} AS bucket,
+       CASE WHEN {SQL_IS_TEST} THEN 'test' ELSE 'train' END AS split
+FROM valid"""
+
+SPLIT_VALIDATION_SQL = f"""
+WITH {SQL_VALID_BEATS}
+SELECT beat_id, {sql_bucket('valid', 'beat_id', 100)} AS bucket,
+       CASE WHEN {SQL_IS_VALIDATION} THEN 'validation' ELSE 'fit' END AS role
+FROM valid WHERE {_TRAIN}"""
+
+ASSIGN_FOLDS_SQL = f"""
+WITH {SQL_VALID_BEATS}
+SELECT beat_id, {sql_bucket('fold', 'beat_id', 5)} AS fold FROM valid WHERE {_TRAIN}"""
+
+SPLIT_CLASS_COUNTS_SQL = f"""
+WITH {SQL_VALID_BEATS},
+c AS (SELECT CASE WHEN {SQL_IS_TEST} THEN 'test' ELSE 'train' END AS split, label, count(*) AS n
+      FROM valid GROUP BY ALL)
+SELECT split, label, n, n / sum(n) OVER (PARTITION BY split) AS share FROM c"""
+
+FOLD_CLASS_COUNTS_SQL = f"""
+WITH {SQL_VALID_BEATS},
+c AS (SELECT {sql_bucket('fold', 'beat_id', 5)} AS fold, label, count(*) AS n
+      FROM valid WHERE {_TRAIN} GROUP BY ALL)
+SELECT fold, label, n, n / sum(n) OVER (PARTITION BY fold) AS share FROM c"""
+
+SCORE_BATCH_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(DEFAULT_MODEL_ID, 'TRUE')}
+SELECT model_id, beat_id, label, prediction FROM scored"""
+
+CONFUSION_MATRIX_SQL = f"""{_TEST_CELLS}
+SELECT label, prediction, n FROM cells"""
+
+CLASS_COUNTS_SQL = f"""
+WITH {SQL_VALID_BEATS}
+SELECT CAST(label AS DOUBLE) AS label, count(*) AS n FROM valid WHERE {SQL_IS_TEST} GROUP BY label"""
+
+_AXIS = """
+_sup AS (SELECT label AS c, sum(n) AS support FROM cells GROUP BY label),
+_all AS (SELECT label AS c FROM cells UNION SELECT prediction FROM cells),
+axis AS (
+  SELECT CAST(row_number() OVER (ORDER BY coalesce(s.support, 0) = 0, s.support DESC, a.c) AS INTEGER) AS rank,
+         a.c AS label, CAST(coalesce(s.support, 0) AS BIGINT) AS n
+  FROM _all a LEFT JOIN _sup s USING (c))"""
+
+CLASS_ORDER_SQL = f"""{_TEST_CELLS}, {_AXIS}
+SELECT rank, label, n FROM axis"""
+
+CONFUSION_MATRIX_SQUARE_SQL = f"""{_TEST_CELLS}, {_AXIS},
+grid AS (
+  SELECT r.rank, r.label, c.rank AS col_rank, coalesce(x.n, 0) AS n
+  FROM axis r CROSS JOIN axis c
+  LEFT JOIN cells x ON x.label = r.label AND x.prediction = c.label)
+SELECT rank, label, list(n ORDER BY col_rank) AS counts FROM grid GROUP BY rank, label"""
+
+ACCURACY_SQL = f"""{_TEST_CELLS}, {sql_scores('cells')}
+SELECT CAST({DEFAULT_MODEL_ID} AS BIGINT) AS model_id, n, accuracy FROM metric"""
+
+WEIGHTED_F1_SQL = f"""{_TEST_CELLS}, {sql_scores('cells')}
+SELECT CAST({DEFAULT_MODEL_ID} AS BIGINT) AS model_id, n, weighted_f1 FROM metric"""
+
+PER_CLASS_F1_SQL = f"""{_TEST_CELLS},
+_cls AS (
+  SELECT label AS c, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp, sum(n) AS support, 0 AS predicted
+  FROM cells GROUP BY label
+  UNION ALL SELECT prediction, 0, 0, sum(n) FROM cells GROUP BY prediction),
+s AS (SELECT c, CAST(sum(tp) AS BIGINT) AS tp, CAST(sum(support) AS BIGINT) AS support,
+             CAST(sum(predicted) AS BIGINT) AS predicted FROM _cls GROUP BY c)
+SELECT c AS label, tp, support, predicted,
+       CASE WHEN predicted > 0 THEN tp / predicted END AS precision,
+       CASE WHEN support > 0 THEN tp / support END AS recall,
+       2.0 * tp / (support + predicted) AS f1
+FROM s"""
+
+_ALL_MODEL_CELLS = "cells AS (SELECT model_id, label, prediction, count(*) AS n FROM scored GROUP BY ALL)"
+
+EVALUATE_MODELS_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(None, SQL_IS_TEST)}, {_ALL_MODEL_CELLS}, {sql_scores('cells', 'model_id')},
+info AS (SELECT DISTINCT model_id, family, strategy FROM beat_models)
+SELECT m.model_id, i.family, i.strategy, m.n, m.accuracy, m.weighted_f1
+FROM metric m JOIN info i USING (model_id)"""
+
+HOLDOUT_MODEL_SCORES_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(None, f'{_TRAIN} AND {SQL_IS_VALIDATION}')}, {_ALL_MODEL_CELLS}, {sql_scores('cells', 'model_id')}
+SELECT model_id, n, weighted_f1 FROM metric"""
+
+KFOLD_MODEL_SCORES_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(None, _TRAIN)},
+fcells AS (
+  SELECT s.model_id, {sql_bucket('fold', 's.beat_id', 5)} AS fold, s.label, s.prediction, count(*) AS n
+  FROM scored s GROUP BY ALL),
+{sql_scores('fcells', 'model_id, fold')},
+folds AS (SELECT DISTINCT model_id, f AS fold FROM fcells, range(5) t(f))
+SELECT model_id, list(m.weighted_f1 ORDER BY folds.fold) AS fold_f1, avg(m.weighted_f1) AS mean_f1
+FROM folds LEFT JOIN metric m USING (model_id, fold)
+GROUP BY model_id"""
+
+ACCURACY_BY_RECORD_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(DEFAULT_MODEL_ID, SQL_IS_TEST)}
+SELECT v.record_id, count(*) AS n, CAST(sum(CASE WHEN s.label = s.prediction THEN 1 ELSE 0 END) AS BIGINT) AS correct,
+       sum(CASE WHEN s.label = s.prediction THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM scored s JOIN valid v USING (beat_id) GROUP BY v.record_id"""
+
+MISCLASSIFIED_BEATS_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(DEFAULT_MODEL_ID, SQL_IS_TEST)}
+SELECT s.beat_id, v.record_id, s.label, s.prediction
+FROM scored s JOIN valid v USING (beat_id) WHERE s.label <> s.prediction"""
+
+_VALID_LINES = f"""{sql_parsed_lines('beat_csv_lines', 187, True)},
+vlines AS (SELECT line_id, CAST(lab AS INTEGER) AS label, vals AS signal FROM parsed WHERE reject_reason IS NULL)"""
+
+SCORE_CSV_LINES_SQL = f"""
+WITH {_VALID_LINES}, {sql_scored(DEFAULT_MODEL_ID, 'TRUE', 'vlines', 'line_id')}
+SELECT line_id, label, prediction FROM scored"""
+
+CSV_CONFUSION_WITH_MODEL_SQL = f"""
+WITH {_VALID_LINES}, {sql_scored(DEFAULT_MODEL_ID, 'TRUE', 'vlines', 'line_id')}
+SELECT label, prediction, count(*) AS n FROM scored GROUP BY label, prediction"""
+
+_KEPT = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(None, SQL_IS_TEST)}, {_ALL_MODEL_CELLS}, {sql_scores('cells', 'model_id')},
+info AS (SELECT DISTINCT model_id, family, strategy FROM beat_models WHERE strategy IN ('holdout', 'kfold')),
+board AS (SELECT i.family, i.strategy, m.model_id, m.weighted_f1 FROM metric m JOIN info i USING (model_id)),
+kept AS (
+  SELECT * FROM board
+  QUALIFY row_number() OVER (
+    PARTITION BY family
+    ORDER BY weighted_f1 DESC,
+             CASE WHEN strategy = CASE family WHEN 'logistic' THEN 'holdout' ELSE 'kfold' END THEN 0 ELSE 1 END) = 1)"""
+
+SELECT_STRATEGY_SQL = f"""{_KEPT}
+SELECT family, strategy, model_id, weighted_f1 FROM kept"""
+
+SELECT_FAMILY_SQL = f"""{_KEPT}
+SELECT family, strategy, model_id, weighted_f1 FROM kept
+ORDER BY weighted_f1 DESC, CASE family WHEN 'mlp' THEN 0 WHEN 'svm' THEN 1 ELSE 2 END
+LIMIT 1"""

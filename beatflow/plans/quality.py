@@ -11,6 +11,13 @@ from beatflow.functions.formatting import beat_line
 from beatflow.operators import beats as B
 from beatflow.operators import csv_lines as C
 from beatflow.operators.stats import mean_by_position, position_stats
+from beatflow.plans.sql_fragments import (
+    SQL_BEAT_REASON,
+    SQL_FIELD_WHITESPACE,
+    SQL_NUMERIC_PATTERN,
+    SQL_VALID_BEATS,
+    sql_parsed_lines,
+)
 from beatflow.session import run_dir
 from beatflow.sources.tables import beat_csv_lines, beat_signals, beat_stream
 
@@ -138,3 +145,79 @@ def class_mean_signal(spark: SparkSession, root: str) -> DataFrame:
     """Mean sample at each position per class."""
     once = B.one_per_beat(B.valid_rows(beat_signals(spark, root)).select("beat_id", "label", "signal"))
     return mean_by_position(once, "label")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SCAN_CSV_SQL = """
+SELECT line_id, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields, string_split(line, ',') AS fields
+FROM beat_csv_lines"""
+
+CAST_NUMERIC_SQL = f"""
+SELECT line_id,
+       list_transform(string_split(line, ','), lambda x: CASE
+         WHEN regexp_full_match(trim(x, {SQL_FIELD_WHITESPACE}), {SQL_NUMERIC_PATTERN})
+         THEN TRY_CAST(trim(x, {SQL_FIELD_WHITESPACE}) AS FLOAT) END) AS "values"
+FROM beat_csv_lines"""
+
+ASSEMBLE_VECTORS_SQL = f"""
+WITH c AS ({CAST_NUMERIC_SQL})
+SELECT line_id, list_transform("values"[1:187], lambda x: x::DOUBLE) AS features, "values"[188]::DOUBLE AS label
+FROM c
+WHERE len("values") = 188 AND len(list_filter("values", lambda x: x IS NULL)) = 0"""
+
+INGEST_LABELLED_CSV_SQL = f"""
+WITH {sql_parsed_lines('beat_csv_lines', 187, True)}
+SELECT line_id, file_name, line_no,
+       CASE WHEN reject_reason IS NULL THEN CAST(lab AS INTEGER) END AS label,
+       CASE WHEN reject_reason IS NULL THEN vals END AS signal,
+       reject_reason
+FROM parsed"""
+
+VALIDATE_BEAT_SIGNALS_SQL = f"""
+SELECT beat_id, record_id, label, signal, {SQL_BEAT_REASON} AS reject_reason
+FROM (SELECT DISTINCT ON (beat_id) beat_id, record_id, label, signal FROM beat_signals)"""
+
+DEDUPE_BEATS_SQL = """
+SELECT DISTINCT ON (beat_id) beat_id, record_id, lead, beat_at, ingested_at, label, signal FROM beat_signals"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH {sql_parsed_lines('beat_csv_lines', 187, True)},
+csv AS (SELECT 'csv' AS source, coalesce(reject_reason, 'valid') AS reason FROM parsed),
+tbl AS (
+  SELECT 'table' AS source, coalesce(reason, 'valid') AS reason
+  FROM (SELECT DISTINCT ON (beat_id) beat_id, {SQL_BEAT_REASON} AS reason FROM beat_signals)),
+_sf AS (
+  SELECT *, list_transform(string_split(line, ','), lambda x: trim(x, {SQL_FIELD_WHITESPACE})) AS t
+  FROM (SELECT DISTINCT ON (msg_id) msg_id, line FROM beat_stream)),
+_sp AS (
+  SELECT *, len(t) AS nf, list_transform(t, lambda x: TRY_CAST(x AS FLOAT)) AS vals,
+         len(list_filter(t, lambda x: NOT regexp_full_match(x, {SQL_NUMERIC_PATTERN}))) > 0 AS not_num
+  FROM _sf),
+strm AS (
+  SELECT 'stream' AS source,
+         CASE WHEN nf <> 187 THEN 'wrong_width' WHEN not_num THEN 'not_numeric'
+              WHEN len(list_filter(vals, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'not_finite' ELSE 'valid' END AS reason
+  FROM _sp)
+SELECT source, reason, count(*) AS n
+FROM (SELECT * FROM csv UNION ALL SELECT * FROM tbl UNION ALL SELECT * FROM strm)
+GROUP BY source, reason"""
+
+EXPORT_BEATS_CSV_SQL = f"""
+WITH {SQL_VALID_BEATS}
+SELECT beat_id,
+       array_to_string(list_transform(signal, lambda x: printf('%.18e', x::DOUBLE)) || [printf('%.18e', label::DOUBLE)], ',') AS line
+FROM valid"""
+
+FEATURE_STATS_SQL = f"""
+WITH {SQL_VALID_BEATS},
+s AS (SELECT generate_subscripts(signal, 1) - 1 AS position, unnest(signal) AS x FROM valid)
+SELECT CAST(position AS INTEGER) AS position, count(x) AS n, avg(x::DOUBLE) AS mean,
+       stddev_samp(x::DOUBLE) AS stddev, min(x) AS min, max(x) AS max
+FROM s GROUP BY position"""
+
+CLASS_MEAN_SIGNAL_SQL = f"""
+WITH {SQL_VALID_BEATS},
+s AS (SELECT label, generate_subscripts(signal, 1) - 1 AS position, unnest(signal) AS x FROM valid)
+SELECT label, CAST(position AS INTEGER) AS position, count(x) AS n, avg(x::DOUBLE) AS mean
+FROM s GROUP BY label, position"""

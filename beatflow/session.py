@@ -9,6 +9,7 @@ job ever deletes a path it did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,11 @@ from pyspark.storagelevel import StorageLevel
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is configured."""
+    """The session's shared checkpoint folder.
+
+    Raises on a cluster when none is configured; a local-mode session without
+    one gets a fresh folder on this machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -27,6 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             configured = None
+    if not configured and sc.master.startswith("local"):
+        # A local-mode session runs every task on this machine, so a fresh
+        # local folder is shared by all of them.
+        configured = tempfile.mkdtemp(prefix="beatflow-")
     if not configured:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
