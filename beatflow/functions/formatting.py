@@ -24,19 +24,29 @@ def format_numbers(values: np.ndarray) -> np.ndarray:
     return np.char.mod(EXPORT_NUMBER_FORMAT, values.astype(np.float64))
 
 
-def _beat_line(signal: pd.Series, label: pd.Series) -> pd.Series:
-    lengths = signal.map(len).to_numpy()
-    flat = np.concatenate([np.asarray(a, dtype=np.float64) for a in signal]) if len(signal) else np.zeros(0)
-    texts = format_numbers(flat)
-    labels = format_numbers(label.to_numpy(dtype=np.float64))
-    out = []
-    start = 0
-    for n, lab in zip(lengths, labels):
-        out.append(",".join([*texts[start : start + n], lab]))
-        start += n
-    return pd.Series(out, dtype=object)
+def _line_formatter(number_format: str):
+    """The per-batch formatter, built as a closure so that it is shipped to
+    Python workers by value and needs no installed package there."""
+
+    def beat_lines(signal: pd.Series, label: pd.Series) -> pd.Series:
+        import numpy
+        import pandas
+
+        lengths = signal.map(len).to_numpy()
+        parts = [numpy.asarray(a, dtype=numpy.float64) for a in signal]
+        flat = numpy.concatenate(parts) if parts else numpy.zeros(0)
+        texts = numpy.char.mod(number_format, flat)
+        labels = numpy.char.mod(number_format, label.to_numpy(dtype=numpy.float64))
+        out = []
+        start = 0
+        for n, lab in zip(lengths, labels):
+            out.append(",".join([*texts[start : start + n], lab]))
+            start += n
+        return pandas.Series(out, dtype=object)
+
+    return beat_lines
 
 
 def beat_line(signal: Column, label: Column) -> Column:
     """The CSV line of one valid beat: its samples, then its label."""
-    return F.pandas_udf(_beat_line, "string")(signal, label.cast("double"))
+    return F.pandas_udf(_line_formatter(EXPORT_NUMBER_FORMAT), "string")(signal, label.cast("double"))

@@ -73,19 +73,26 @@ def per_class(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def scores(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, n, accuracy, weighted_f1)`` from confusion cells."""
+    """``(*by, n, accuracy, weighted_f1)`` from confusion cells.
+
+    The per-class F1 terms are summed in class order, so equal cells always
+    give bit-identical scores whatever the partitioning (tie rules compare
+    scores for exact equality).
+    """
     s = class_stats(cells, by)
-    total = F.sum("support")
-    return s.groupBy(*by).agg(
-        total.cast("long").alias("n"),
-        (F.sum("tp") / total).alias("accuracy"),
-        F.sum(
-            F.when(
-                F.col("support") > 0,
-                F.col("support") * (F.lit(2.0) * F.col("tp") / (F.col("support") + F.col("predicted"))),
-            ).otherwise(F.lit(0.0))
-        ).alias("_wsum"),
-    ).select(*by, "n", "accuracy", (F.col("_wsum") / F.col("n")).alias("weighted_f1"))
+    term = F.when(
+        F.col("support") > 0,
+        F.col("support") * (F.lit(2.0) * F.col("tp") / (F.col("support") + F.col("predicted"))),
+    ).otherwise(F.lit(0.0))
+    per_group = s.groupBy(*by).agg(
+        F.sum("support").cast("long").alias("n"),
+        F.sum("tp").cast("long").alias("tp"),
+        F.sort_array(F.collect_list(F.struct(F.col("label"), term.alias("term")))).alias("terms"),
+    )
+    wsum = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["term"])
+    return per_group.select(
+        *by, "n", (F.col("tp") / F.col("n")).alias("accuracy"), (wsum / F.col("n")).alias("weighted_f1")
+    )
 
 
 def class_counts(rows: DataFrame, by: Sequence[str] = (), label: str = "label") -> DataFrame:

@@ -106,5 +106,6 @@ _stats AS (
   SELECT {g}c, sum(tp) AS tp, sum(support) AS support, sum(predicted) AS predicted FROM _cls GROUP BY {g}c),
 metric AS (
   SELECT {g}CAST(sum(support) AS BIGINT) AS n, sum(tp) / sum(support) AS accuracy,
-         sum(CASE WHEN support > 0 THEN support * 2.0 * tp / (support + predicted) ELSE 0 END) / sum(support) AS weighted_f1
+         list_sum(list(CASE WHEN support > 0 THEN support * 2.0 * tp / (support + predicted) ELSE 0.0 END ORDER BY c))
+           / sum(support) AS weighted_f1
   FROM _stats {grp})"""

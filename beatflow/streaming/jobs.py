@@ -9,13 +9,15 @@ Delivery guarantees:
 - Row sinks are Spark's Parquet file sink with a checkpoint: each micro-batch
   is committed once, so a stopped and restarted query neither loses nor
   repeats rows.
-- Redelivered copies are exact copies of an earlier message, ``arrived_at``
-  included, and originals arrive in log order. De-duplicating on
-  ``(msg_id, arrived_at)`` under a watermark on ``arrived_at`` is therefore
-  exact with bounded state: a copy either still finds its original in the
-  state store or is older than the watermark and dropped as late, while an
-  original is never older than the watermark. ``dedupe_horizon`` only trades
-  state size against tolerance for out-of-order originals.
+- Redelivered copies are exact copies of an earlier message. By default they
+  are dropped by exact de-duplication on ``msg_id``: the state store keeps
+  one small key per message (use the RocksDB state store provider for large
+  streams), and the result does not depend on arrival order or batching.
+  When the log is known to arrive in ``arrived_at`` order, ``dedupe_horizon``
+  (such as ``"1 hour"``) bounds the state instead: de-duplicating on
+  ``(msg_id, arrived_at)`` under a watermark on ``arrived_at`` is then still
+  exact, since a copy either finds its original in the state or is older
+  than the watermark and dropped as late.
 - Running counts are written in update mode through ``foreachBatch`` as an
   upsert log (each changed row tagged with its batch id, appended). The
   current table is the latest version of every key, so a replayed batch only
@@ -33,7 +35,7 @@ from beatflow.functions.scoring import LayeredModel, argmax, class_scores
 from beatflow.operators.beats import BEAT_WIDTH
 from beatflow.sources.tables import BEAT_STREAM_SCHEMA, table_path
 
-DEFAULT_DEDUPE_HORIZON = "1 hour"
+DEFAULT_DEDUPE_HORIZON = None
 
 
 # ---------------------------------------------------------------- sources
@@ -82,8 +84,10 @@ def event_time(ntz) -> "Column":
     return F.to_utc_timestamp(F.col(ntz).cast("timestamp"), F.current_timezone())
 
 
-def distinct_messages(messages: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def distinct_messages(messages: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
     """Drop redelivered copies of a message (see the module notes)."""
+    if horizon is None:
+        return messages.dropDuplicates(["msg_id"])
     return (
         messages.withColumn("_arrived", event_time("arrived_at"))
         .withWatermark("_arrived", horizon)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatflow.operators.beats import BEAT_WIDTH
 from beatflow.operators.stored_models import load_model
+from beatflow.plans.sql_fragments import sql_parsed_lines, sql_scored
 from beatflow.session import run_dir
 from beatflow.sources.tables import beat_models
 from beatflow.streaming import jobs as J
@@ -152,3 +154,53 @@ def stream_counts_by_channel(spark, root, model_id: int = DEFAULT_MODEL_ID, work
         return J.with_prediction(parsed.filter(F.col("reject_reason").isNull()), model)
 
     return _counts(spark, root, "stream-channel-counts", ["channel", "prediction"], prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, batch)
+
+_PARSED_STREAM = sql_parsed_lines("beat_stream", BEAT_WIDTH, False)
+_DISTINCT_PARSED = sql_parsed_lines("(SELECT DISTINCT ON (msg_id) * FROM beat_stream)", BEAT_WIDTH, False)
+_VALID_MSGS = f"""{_DISTINCT_PARSED},
+vmsgs AS (SELECT msg_id, channel, sent_at, arrived_at, CAST(NULL AS INTEGER) AS label, vals AS signal
+          FROM parsed WHERE reject_reason IS NULL)"""
+
+STREAM_SOURCE_SQL = "SELECT msg_id, channel, sent_at, arrived_at, line FROM beat_stream"
+
+STREAM_PARSE_SQL = f"""
+WITH {_PARSED_STREAM}
+SELECT msg_id, CASE WHEN reject_reason IS NULL THEN vals END AS signal, reject_reason FROM parsed"""
+
+STREAM_REJECTS_SQL = f"""
+WITH {_DISTINCT_PARSED}
+SELECT msg_id, channel, arrived_at, line, reject_reason FROM parsed WHERE reject_reason IS NOT NULL"""
+
+STREAM_SCORE_SQL = f"""
+WITH {_PARSED_STREAM},
+vrows AS (SELECT row_number() OVER () AS rid, msg_id, channel, arrived_at, CAST(NULL AS INTEGER) AS label, vals AS signal
+          FROM parsed WHERE reject_reason IS NULL),
+{sql_scored(DEFAULT_MODEL_ID, 'TRUE', 'vrows', 'rid')}
+SELECT v.msg_id, v.channel, v.arrived_at, s.prediction FROM scored s JOIN vrows v USING (rid)"""
+
+LAND_STREAM_LINES_SQL = "SELECT DISTINCT ON (msg_id) msg_id, channel, sent_at, arrived_at, line FROM beat_stream"
+
+STREAM_CLASSIFY_SQL = f"""
+WITH {_VALID_MSGS}, {sql_scored(DEFAULT_MODEL_ID, 'TRUE', 'vmsgs', 'msg_id')}
+SELECT p.msg_id, p.channel, p.arrived_at, s.prediction, p.reject_reason
+FROM parsed p LEFT JOIN scored s USING (msg_id)"""
+
+STREAM_PREDICTION_COUNTS_SQL = f"""
+WITH {_VALID_MSGS}, {sql_scored(DEFAULT_MODEL_ID, 'TRUE', 'vmsgs', 'msg_id')}
+SELECT prediction, count(*) AS n FROM scored GROUP BY prediction"""
+
+STREAM_REJECT_COUNTS_SQL = f"""
+WITH {_DISTINCT_PARSED}
+SELECT coalesce(reject_reason, 'valid') AS reason, count(*) AS n FROM parsed GROUP BY ALL"""
+
+STREAM_CLASS_MIX_PER_MINUTE_SQL = f"""
+WITH {_VALID_MSGS}, {sql_scored(DEFAULT_MODEL_ID, 'sent_at IS NOT NULL', 'vmsgs', 'msg_id')}
+SELECT date_trunc('minute', v.sent_at) AS window_start, s.prediction, count(*) AS n
+FROM scored s JOIN vmsgs v USING (msg_id) GROUP BY ALL"""
+
+STREAM_COUNTS_BY_CHANNEL_SQL = f"""
+WITH {_VALID_MSGS}, {sql_scored(DEFAULT_MODEL_ID, 'TRUE', 'vmsgs', 'msg_id')}
+SELECT v.channel, s.prediction, count(*) AS n FROM scored s JOIN vmsgs v USING (msg_id) GROUP BY ALL"""

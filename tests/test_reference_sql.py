@@ -1,0 +1,27 @@
+"""Every job with a reference query returns the same rows as DuckDB running
+that query over the same tables (clean and odd copies)."""
+
+import pytest
+
+from beatflow.plans import evaluation, quality
+from beatflow.streaming import monitor
+from compare import duckdb_rows, same_rows
+from conftest import data_root
+
+CASES = [
+    (mod, name[:-4].lower(), name)
+    for mod in (quality, evaluation, monitor)
+    for name in dir(mod)
+    if name.endswith("_SQL") and not name.startswith("_")
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("mod,query,const", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference(spark, scale, mod, query, const):
+    root = data_root(scale)
+    df = getattr(mod, query)(spark, root)
+    cols, ref = duckdb_rows(root, getattr(mod, const))
+    assert df.columns == cols
+    ok, msg = same_rows(df.collect(), ref)
+    assert ok, msg
