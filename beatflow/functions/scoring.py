@@ -92,9 +92,16 @@ def hidden_values(signal: Column, model: LayeredModel) -> Column:
     return layer(signal, model.layers[0], sigmoid)
 
 
-def class_scores(signal: Column, model: LayeredModel) -> Column:
+def class_scores(signal: Column, model: LayeredModel, engine: str | None = None) -> Column:
     """Array of per-class scores (margins for linear models, output-layer
-    pre-activations for a perceptron)."""
+    pre-activations for a perceptron).
+
+    ``engine`` is ``"numpy"`` (default: Arrow batches multiplied as dense
+    matrices in the Python worker) or ``"sql"`` (Spark higher-order array
+    functions, entirely in the JVM).
+    """
+    if (engine or DEFAULT_ENGINE) == "numpy":
+        return numpy_scores([model])(signal)[0]
     inputs = signal
     for hidden in model.layers[:-1]:
         inputs = layer(inputs, hidden, sigmoid)
@@ -106,6 +113,56 @@ def output_scores(hidden: Column, model: LayeredModel) -> Column:
     return layer(hidden, model.layers[-1])
 
 
+DEFAULT_ENGINE = "numpy"
+
+
+def _matrices(model: LayeredModel):
+    import numpy as np
+
+    return [
+        (np.array([u.weights for u in layer], dtype=np.float64), np.array([u.bias for u in layer], dtype=np.float64))
+        for layer in model.layers
+    ]
+
+
+def _batch_scorer(all_layers):
+    """A pandas UDF body scoring a batch of signals under several models.
+
+    Built as a closure over plain NumPy arrays, so Python workers receive it by
+    value and need no installed package. Each model's layers run as one dense
+    matrix product per Arrow batch; hidden layers use the sigmoid.
+    """
+
+    def score_batch(signal):
+        import numpy
+        import pandas
+
+        out = pandas.Series([None] * len(signal), dtype=object, index=signal.index)
+        present = signal.notna().to_numpy()
+        if not present.any():
+            return out
+        x = numpy.stack(signal[present].to_numpy()).astype(numpy.float64)
+        per_model = []
+        for layers in all_layers:
+            h = x
+            for j, (w, b) in enumerate(layers):
+                z = h @ w.T + b
+                h = 1.0 / (1.0 + numpy.exp(-z)) if j < len(layers) - 1 else z
+            per_model.append(h)
+        rows = [[m[i] for m in per_model] for i in range(len(x))]
+        out[present] = pandas.Series(rows, index=signal.index[present], dtype=object)
+        return out
+
+    return score_batch
+
+
+def numpy_scores(models: Sequence[LayeredModel]):
+    """A column function ``signal -> array<array<double>>``: for every row, the
+    class scores under each of ``models``, in order."""
+    body = _batch_scorer([_matrices(m) for m in models])
+    return F.pandas_udf(body, "array<array<double>>")
+
+
 def argmax(scores: Column) -> Column:
     """Index of the largest score as a double; the first index on ties."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatflow.functions.scoring import argmax, class_scores
+from beatflow.functions.scoring import argmax, numpy_scores
 from beatflow.operators import beats as B
 from beatflow.operators.stored_models import load_model, load_models, score
 from beatflow.sources.tables import beat_models, beat_signals
@@ -47,15 +47,11 @@ def scored_by_all_models(spark: SparkSession, root: str, rows: str, extra: tuple
     models = load_models(beat_models(spark, root))
     df = _restrict(valid_beat_rows(spark, root, "beat_id", "label", "signal", *extra), rows)
     ids = list(models)
-    with_scores = df.select(
-        "beat_id",
-        F.col("label").cast("double").alias("label"),
-        *extra,
-        *[class_scores(F.col("signal"), models[mid][2]).alias(f"_s{i}") for i, mid in enumerate(ids)],
-    )
+    all_scores = numpy_scores([models[mid][2] for mid in ids])(F.col("signal"))
+    with_scores = df.select("beat_id", F.col("label").cast("double").alias("label"), *extra, all_scores.alias("_s"))
     preds = F.array(
         *[
-            F.struct(F.lit(mid).cast("long").alias("model_id"), argmax(F.col(f"_s{i}")).alias("prediction"))
+            F.struct(F.lit(mid).cast("long").alias("model_id"), argmax(F.col("_s")[i]).alias("prediction"))
             for i, mid in enumerate(ids)
         ]
     )

@@ -40,9 +40,10 @@ def test_softmax_and_hidden(spark):
     root = data_root("sf0.01")
     model = load_models(beat_models(spark, root))[301][2]
     sig = [0.5] * 187
-    r = spark.createDataFrame([(sig,)], "signal array<float>").select(
-        hidden_values(F.col("signal"), model).alias("h"), softmax(class_scores(F.col("signal"), model)).alias("p")
-    ).first()
+    scored = spark.createDataFrame([(sig,)], "signal array<float>").select(
+        hidden_values(F.col("signal"), model).alias("h"), class_scores(F.col("signal"), model).alias("s")
+    )
+    r = scored.select("h", softmax(F.col("s")).alias("p")).first()
     assert len(r.h) == 8 and all(0 < v < 1 for v in r.h)
     assert sum(r.p) == pytest.approx(1.0)
 
