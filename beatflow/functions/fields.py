@@ -82,7 +82,64 @@ def parse_line(line: Column, width: int, labels: list[int] | None = None) -> Col
     carry one more field, the class label, which must equal one of them;
     without, the line holds samples only and ``label`` is always null.
     ``signal`` and ``label`` are null for rejected lines.
+
+    Used inside a projection, Spark may inline the reason into every output
+    field; :func:`parsed_columns` evaluates it once instead.
     """
+    raw = _parse_parts(line, width, labels)
+    reason = raw["reject_reason"]
+    return F.struct(
+        F.when(reason.isNull(), raw["values"]).alias("signal"),
+        F.when(reason.isNull(), raw["label_value"].cast("int")).alias("label"),
+        reason.alias("reject_reason"),
+    )
+
+
+def parsed_columns(df, line: str, width: int, labels: list[int] | None = None, keep: list[str] | None = None):
+    """``df`` with ``signal``, ``label`` and ``reject_reason`` parsed from
+    column ``line``, each line's fields parsed exactly once.
+
+    Each stage (trimmed fields, float values, reason) is computed by a
+    one-row generator, which Spark evaluates once per input row, so later
+    expressions read its result instead of re-running the parse.
+    """
+    keep = list(df.columns) if keep is None else keep
+    n_fields = width + (1 if labels is not None else 0)
+    # Stage 1: trimmed fields, once.
+    step = df.select(*keep, F.inline(F.array(F.struct(F.transform(split_fields(F.col(line)), trim_field).alias("_fields")))))
+    fields = F.col("_fields")
+    samples = F.slice(fields, 1, width)
+    # Stage 2: float32 values, once.
+    step = step.select(*keep, "_fields", F.inline(F.array(F.struct(F.transform(samples, lambda f: f.try_cast("float")).alias("_values")))))
+    values = F.col("_values")
+    reason = (
+        F.when(F.size(fields) != n_fields, F.lit(WRONG_WIDTH))
+        .when(F.exists(samples, lambda f: ~is_numeric(f)), F.lit(NOT_NUMERIC))
+        .when(F.exists(values, lambda v: ~is_finite(v)), F.lit(NOT_FINITE))
+    )
+    if labels is not None:
+        label_text = F.try_element_at(fields, F.lit(n_fields))
+        label_value = F.when(is_numeric(label_text), label_text.try_cast("double"))
+        good_label = label_value.isin([float(v) for v in labels])
+        reason = reason.when(~F.coalesce(good_label, F.lit(False)), F.lit(BAD_LABEL))
+    else:
+        label_value = F.lit(None).cast("double")
+    reason = reason.otherwise(F.lit(None).cast("string"))
+    # Stage 3: the reason, once; the outputs then only read it.
+    step = step.select(
+        *keep, "_values", F.inline(F.array(F.struct(label_value.alias("_label"), reason.alias("reject_reason"))))
+    )
+    valid = F.col("reject_reason").isNull()
+    return step.select(
+        *keep,
+        F.when(valid, F.col("_label").cast("int")).alias("label"),
+        F.when(valid, F.col("_values")).alias("signal"),
+        "reject_reason",
+    )
+
+
+def _parse_parts(line: Column, width: int, labels: list[int] | None) -> Column:
+    """``struct(values, label_value, reject_reason)`` before nulling rejects."""
     n_fields = width + (1 if labels is not None else 0)
     fields = F.transform(split_fields(line), trim_field)
     samples = F.slice(fields, 1, width)
@@ -95,19 +152,14 @@ def parse_line(line: Column, width: int, labels: list[int] | None = None) -> Col
         .when(not_finite, F.lit(NOT_FINITE))
     )
     if labels is not None:
-        label_text = F.element_at(fields, n_fields)
+        label_text = F.try_element_at(fields, F.lit(n_fields))
         label_value = F.when(is_numeric(label_text), label_text.try_cast("double"))
         good_label = label_value.isin([float(v) for v in labels])
         reason = reason.when(~F.coalesce(good_label, F.lit(False)), F.lit(BAD_LABEL))
-        label = F.when(reason.isNull(), label_value.cast("int"))
     else:
-        label = F.lit(None).cast("int")
+        label_value = F.lit(None).cast("double")
     reason = reason.otherwise(F.lit(None).cast("string"))
-    return F.struct(
-        F.when(reason.isNull(), values).alias("signal"),
-        label.alias("label"),
-        reason.alias("reject_reason"),
-    )
+    return F.struct(values.alias("values"), label_value.alias("label_value"), reason.alias("reject_reason"))
 
 
 def signal_reject_reason(signal: Column, label: Column, width: int, labels: list[int]) -> Column:

@@ -3,10 +3,10 @@ reject summaries, CSV export and per-position statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatflow.functions.fields import parse_line
+from beatflow.functions.fields import parsed_columns
 from beatflow.functions.formatting import beat_line
 from beatflow.operators import beats as B
 from beatflow.operators import csv_lines as C
@@ -91,10 +91,6 @@ def dedupe_beats(spark: SparkSession, root: str) -> DataFrame:
     return B.one_per_beat(beat_signals(spark, root))
 
 
-def stream_line_reason(line):
-    return parse_line(line, B.BEAT_WIDTH)["reject_reason"]
-
-
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and rejected rows per source and reason.
 
@@ -112,8 +108,8 @@ def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit("table").alias("source"), "reason")
     )
     stream = (
-        beat_stream(spark, root)
-        .select("msg_id", F.coalesce(stream_line_reason(F.col("line")), F.lit("valid")).alias("reason"))
+        parsed_columns(beat_stream(spark, root).select("msg_id", "line"), "line", B.BEAT_WIDTH, keep=["msg_id"])
+        .select("msg_id", F.coalesce("reject_reason", F.lit("valid")).alias("reason"))
         .dropDuplicates(["msg_id"])
         .select(F.lit("stream").alias("source"), "reason")
     )
@@ -147,6 +143,35 @@ def class_mean_signal(spark: SparkSession, root: str) -> DataFrame:
     return mean_by_position(once, "label")
 
 
+def record_class_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Classes per monitoring record over valid beats, each beat once.
+
+    ``(record_id, label, n, share)`` with share the label's part of the
+    record's beats. The aggregation is partial on every task, so the record
+    that holds a tenth of all beats costs no more than any other.
+    """
+    once = B.one_per_beat(B.valid_rows(beat_signals(spark, root)).select("beat_id", "record_id", "label"))
+    counts = once.groupBy("record_id", "label").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("record_id"))
+    return counts.select("record_id", "label", "n", (F.col("n") / total).alias("share"))
+
+
+def lead_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Valid and rejected beats per lead name, each beat once.
+
+    Lead names are folded to upper case with surrounding white space removed
+    (``'mlii '`` counts as ``MLII``); a missing lead is reported as null.
+    ``(lead, reason, n)`` with reason ``valid`` or the reject reason.
+    """
+    rows = B.with_reject_reason(beat_signals(spark, root).select("beat_id", "lead", "label", "signal"))
+    narrow = rows.select(
+        "beat_id",
+        F.upper(F.trim(F.col("lead"), F.lit(" \t\r\n"))).alias("lead"),
+        F.coalesce("reject_reason", F.lit("valid")).alias("reason"),
+    ).dropDuplicates(["beat_id"])
+    return narrow.groupBy("lead", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SCAN_CSV_SQL = """
@@ -221,3 +246,15 @@ WITH {SQL_VALID_BEATS},
 s AS (SELECT label, generate_subscripts(signal, 1) - 1 AS position, unnest(signal) AS x FROM valid)
 SELECT label, CAST(position AS INTEGER) AS position, count(x) AS n, avg(x::DOUBLE) AS mean
 FROM s GROUP BY label, position"""
+
+RECORD_CLASS_MIX_SQL = f"""
+WITH {SQL_VALID_BEATS},
+c AS (SELECT record_id, label, count(*) AS n FROM valid GROUP BY ALL)
+SELECT record_id, label, n, n / sum(n) OVER (PARTITION BY record_id) AS share FROM c"""
+
+LEAD_QUALITY_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT ON (beat_id) upper(trim(lead, {SQL_FIELD_WHITESPACE})) AS lead,
+         coalesce({SQL_BEAT_REASON}, 'valid') AS reason
+  FROM beat_signals)
+SELECT lead, reason, count(*) AS n FROM once GROUP BY ALL"""

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beatflow.functions.fields import parse_line
+from beatflow.functions.fields import parsed_columns
 from beatflow.functions.scoring import LayeredModel, argmax, class_scores
 from beatflow.operators.beats import BEAT_WIDTH
 from beatflow.sources.tables import BEAT_STREAM_SCHEMA, table_path
@@ -72,10 +72,7 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def parse_messages(messages: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     """Add ``signal`` (null when rejected) and ``reject_reason`` (null when valid)."""
-    p = parse_line(F.col("line"), width)
-    return messages.withColumn("_p", p).withColumn("signal", F.col("_p.signal")).withColumn(
-        "reject_reason", F.col("_p.reject_reason")
-    ).drop("_p")
+    return parsed_columns(messages, "line", width).drop("label")
 
 
 def event_time(ntz) -> "Column":
