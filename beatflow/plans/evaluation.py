@@ -231,7 +231,7 @@ def select_family(spark: SparkSession, root: str) -> DataFrame:
     return pick_family(select_strategy(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _TRAIN = f"NOT ({SQL_IS_TEST})"
 _CELLS = "cells AS (SELECT label, prediction, count(*) AS n FROM scored GROUP BY label, prediction)"
@@ -376,3 +376,23 @@ SELECT_FAMILY_SQL = f"""{_KEPT}
 SELECT family, strategy, model_id, weighted_f1 FROM kept
 ORDER BY weighted_f1 DESC, CASE family WHEN 'mlp' THEN 0 WHEN 'svm' THEN 1 ELSE 2 END
 LIMIT 1"""
+
+_PER_BEAT_SCORES = """
+per_beat AS (
+  SELECT o.beat_id, list(o.s ORDER BY o.unit) AS s, any_value(p.prediction) AS prediction
+  FROM _out o JOIN _pred p USING (beat_id, model_id) GROUP BY o.beat_id)"""
+
+_SOFTMAX = "list_transform(s, lambda x: exp(x - list_max(s)) / list_sum(list_transform(s, lambda y: exp(y - list_max(s)))))"
+
+SCORE_LOGISTIC_PROBABILITIES_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(DEFAULT_MODEL_ID, 'TRUE')}, {_PER_BEAT_SCORES}
+SELECT beat_id, {_SOFTMAX} AS probability, prediction FROM per_beat"""
+
+SCORE_SVM_MARGINS_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(201, 'TRUE')}, {_PER_BEAT_SCORES}
+SELECT beat_id, s AS margin, prediction FROM per_beat"""
+
+SCORE_MLP_SQL = f"""
+WITH {SQL_VALID_BEATS}, {sql_scored(301, 'TRUE')}, {_PER_BEAT_SCORES}
+SELECT p.beat_id, h.h AS hidden, {_SOFTMAX} AS probability, p.prediction
+FROM per_beat p JOIN _hidden h USING (beat_id)"""

@@ -172,7 +172,7 @@ def lead_quality(spark: SparkSession, root: str) -> DataFrame:
     return narrow.groupBy("lead", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 SCAN_CSV_SQL = """
 SELECT line_id, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields, string_split(line, ',') AS fields

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that restate the parsing, validation, split and
-scoring rules, for reference queries run over the same tables as the Spark
-jobs. Tests compare each job with its reference query."""
+scoring rules, so each deterministic job's result can also be stated as one
+SQL query over the same tables. Tests compare each job with its SQL."""
 
 from __future__ import annotations
 

@@ -156,7 +156,7 @@ def stream_counts_by_channel(spark, root, model_id: int = DEFAULT_MODEL_ID, work
     return _counts(spark, root, "stream-channel-counts", ["channel", "prediction"], prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, batch)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (batch)
 
 _PARSED_STREAM = sql_parsed_lines("beat_stream", BEAT_WIDTH, False)
 _DISTINCT_PARSED = sql_parsed_lines("(SELECT DISTINCT ON (msg_id) * FROM beat_stream)", BEAT_WIDTH, False)

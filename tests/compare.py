@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference results."""
+"""Order-insensitive comparison of Spark results with DuckDB results."""
 
 from __future__ import annotations
 
@@ -55,8 +55,8 @@ def same_rows(spark_rows, ref_rows) -> tuple[bool, str]:
     left = sorted((_canon(tuple(r)) for r in spark_rows), key=_key)
     right = sorted((_canon(tuple(r)) for r in ref_rows), key=_key)
     if len(left) != len(right):
-        return False, f"row counts differ: spark {len(left)} vs reference {len(right)}"
+        return False, f"row counts differ: spark {len(left)} vs duckdb {len(right)}"
     for a, b in zip(left, right):
         if not _close(a, b):
-            return False, f"first difference: spark {str(a)[:300]} vs reference {str(b)[:300]}"
+            return False, f"first difference: spark {str(a)[:300]} vs duckdb {str(b)[:300]}"
     return True, "ok"

@@ -1,5 +1,5 @@
-"""Every job with a reference query returns the same rows as DuckDB running
-that query over the same tables (clean and odd copies)."""
+"""Every job with a DuckDB SQL statement of its result returns the same rows
+as DuckDB running that SQL over the same tables (clean and odd copies)."""
 
 import pytest
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,query,const", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference(spark, scale, mod, query, const):
+def test_matches_duckdb_sql(spark, scale, mod, query, const):
     root = data_root(scale)
     df = getattr(mod, query)(spark, root)
     cols, ref = duckdb_rows(root, getattr(mod, const))
