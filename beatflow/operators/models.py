@@ -5,7 +5,7 @@ Families wrap MLlib estimators (multinomial logistic regression, one-vs-rest
 linear SVM, multilayer perceptron); fitting is MLlib's distributed
 optimisation over a vector column. A fitted model is then converted to a
 :class:`~beatflow.functions.scoring.LayeredModel`, so that batch and streaming
-scoring use the same column expressions as stored models do.
+scoring use the same scorer as stored models do.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
-    OneVsRest,
     OneVsRestModel,
 )
 from pyspark.ml.functions import array_to_vector
@@ -45,7 +44,7 @@ class GridAxis:
 class Family:
     """A model family: how to build its estimator for a grid point, and its grid.
 
-    ``equivalent`` maps a grid point to the point whose fit is provably the
+    ``canonical`` maps a grid point to the point whose fit is provably the
     same model (used to fit duplicates once); by default every point is its
     own.
     """
@@ -89,9 +88,70 @@ def linear_svm(reg_param: float = 0.0, max_iter: int = 100) -> LinearSVC:
     return LinearSVC(regParam=float(reg_param), maxIter=int(max_iter), fitIntercept=True, standardization=True)
 
 
-def one_vs_rest(reg_param: float = 0.0, max_iter: int = 100, parallelism: int = 5) -> OneVsRest:
+class LayeredClassifier:
+    """A fitted classifier held in layered form.
+
+    ``transform`` appends ``prediction`` from the ``features`` vector with the
+    shared scorer, so it behaves like an MLlib model in the tuners and also
+    scores streams.
+    """
+
+    def __init__(self, layered: LayeredModel):
+        self.layered = layered
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import vector_to_array
+
+        from beatflow.functions.scoring import argmax, class_scores
+
+        with_scores = df.withColumn("_scores", class_scores(vector_to_array("features"), self.layered))
+        return with_scores.withColumn("prediction", argmax(F.col("_scores"))).drop("_scores")
+
+
+class OneVsRestSVM:
+    """One binary linear SVM per class, class k against the rest, for classes
+    0 to ``n_classes - 1``; the prediction is the class with the largest margin.
+
+    The class count comes from the caller (the whole table), not from the fit
+    rows, since a fold may miss a rare class. A class with no positive fit row
+    gets a margin of minus infinity, so it is never predicted; when the fit
+    rows hold a single class, that class always wins. The binary fits run
+    concurrently, each a distributed MLlib job.
+    """
+
+    def __init__(self, reg_param: float = 0.0, max_iter: int = 100, n_classes: int | None = None, parallelism: int = 5):
+        self.reg_param = reg_param
+        self.max_iter = max_iter
+        self.n_classes = n_classes
+        self.parallelism = parallelism
+
+    def fit(self, df: DataFrame) -> LayeredClassifier:
+        from beatflow.operators.tuning import run_concurrently
+
+        rows = df.select("features", F.col("label").cast("double").alias("label"))
+        present = {int(r[0]) for r in rows.groupBy("label").count().select("label").collect()}
+        n = self.n_classes if self.n_classes is not None else max(present) + 1
+        width = len(rows.select("features").first()[0])
+
+        def fit_one(k: int):
+            def run() -> Unit:
+                if k not in present:
+                    return Unit(float("-inf"), (0.0,) * width)
+                if present == {k}:
+                    return Unit(float("inf"), (0.0,) * width)
+                binary = rows.withColumn("label", (F.col("label") == float(k)).cast("double"))
+                m = linear_svm(self.reg_param, self.max_iter).fit(binary)
+                return Unit(float(m.intercept), tuple(float(x) for x in m.coefficients.toArray()))
+
+            return run
+
+        units = run_concurrently([fit_one(k) for k in range(n)], self.parallelism)
+        return LayeredClassifier(LayeredModel("svm", (tuple(units),)))
+
+
+def one_vs_rest(reg_param: float = 0.0, max_iter: int = 100, parallelism: int = 5, n_classes: int | None = None) -> OneVsRestSVM:
     """One binary linear SVM per class; predicts the class with the largest margin."""
-    return OneVsRest(classifier=linear_svm(reg_param, max_iter), parallelism=parallelism)
+    return OneVsRestSVM(reg_param, max_iter, n_classes, parallelism)
 
 
 def mlp(width: int, n_classes: int, hidden: Sequence[int] = DEFAULT_HIDDEN, step_size: float = 0.03, max_iter: int = 100, seed: int = DEFAULT_SEED, solver: str = "l-bfgs") -> MultilayerPerceptronClassifier:
@@ -131,7 +191,7 @@ def svm_family(parallelism: int = 5) -> Family:
     return Family(
         "svm",
         (GridAxis("regParam", (1.0, 0.0)), GridAxis("maxIter", (100, 1000))),
-        lambda p, ctx: one_vs_rest(p["regParam"], p["maxIter"], parallelism),
+        lambda p, ctx: one_vs_rest(p["regParam"], p["maxIter"], ctx.get("inner_parallelism", parallelism), ctx.get("n_classes")),
     )
 
 
@@ -161,7 +221,9 @@ def params_text(point: dict) -> str:
 
 
 def as_layers(model, family: str | None = None) -> LayeredModel:
-    """Convert a fitted MLlib classifier to its layered form."""
+    """Convert a fitted classifier to its layered form."""
+    if isinstance(model, LayeredClassifier):
+        return model.layered
     if isinstance(model, LogisticRegressionModel):
         w = model.coefficientMatrix.toArray()
         b = model.interceptVector.toArray()

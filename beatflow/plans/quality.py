@@ -43,7 +43,9 @@ def write_ingest(lines: DataFrame, out_dir: str) -> str:
     One pass writes ``outcome=valid`` (the typed beat table: line key, label,
     signal) and ``outcome=rejected`` (the quarantine: line key, original text,
     reason) as partitions of one Parquet table, so the lines are parsed once
-    and nothing is cached. Returns the table's location.
+    and nothing is cached. Every row keeps ``line_digest``, the MD5 of its
+    text, so equal lines can be kept together without storing the text
+    twice. Returns the table's location.
     """
     parsed = C.parsed(lines)
     valid = F.col("reject_reason").isNull()
@@ -52,6 +54,7 @@ def write_ingest(lines: DataFrame, out_dir: str) -> str:
             "line_id",
             "file_name",
             "line_no",
+            F.md5(F.col("line")).alias("line_digest"),
             F.when(~valid, F.col("line")).alias("line"),
             "label",
             "signal",

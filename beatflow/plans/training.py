@@ -28,6 +28,7 @@ from beatflow.operators.selection import family_tie_rank, strategy_tie_rank
 from beatflow.operators.stored_models import score
 from beatflow.operators.tuning import TuneResult, tune_holdout, tune_kfold, weighted_f1_of
 from beatflow.plans.common import valid_beats_once
+from beatflow.plans.quality import write_ingest
 from beatflow.session import materialize, run_dir
 from beatflow.sources.tables import beat_csv_lines
 
@@ -73,11 +74,18 @@ def prepared_beats(spark: SparkSession, root: str) -> DataFrame:
     return _prepare(valid_beats_once(spark, root, "beat_id", "label", "signal"), "beat_id")
 
 
-def prepared_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Valid CSV lines (repeats kept), keyed by their text so equal lines
-    always fall on the same side of every split."""
-    lines = C.valid_lines(beat_csv_lines(spark, root)).select("line_id", "line", "label", "signal")
-    return _prepare(lines, "line", keep="line_id")
+def prepared_lines(spark: SparkSession, root: str, ingest_dir: str | None = None) -> DataFrame:
+    """Valid CSV lines (repeats kept), keyed by the digest of their text so
+    equal lines always fall on the same side of every split.
+
+    With ``ingest_dir`` (a table written by :func:`write_ingest`) the valid
+    partition is read back instead of parsing the lines again.
+    """
+    if ingest_dir is not None:
+        lines = spark.read.parquet(ingest_dir).filter(F.col("outcome") == "valid")
+    else:
+        lines = C.valid_lines(beat_csv_lines(spark, root)).withColumn("line_digest", F.md5(F.col("line")))
+    return _prepare(lines.select("line_id", "line_digest", "label", "signal"), "line_digest", keep="line_id")
 
 
 def context(df: DataFrame) -> dict:
@@ -155,7 +163,7 @@ def fit_linear_svm(spark: SparkSession, root: str, target: int = 2) -> DataFrame
 def fit_one_vs_rest(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest linear SVM predicting by the largest margin."""
     data = prepared_beats(spark, root)
-    model = one_vs_rest(0.0, 100).fit(_train(data))
+    model = one_vs_rest(0.0, 100, n_classes=context(data)["n_classes"]).fit(_train(data))
     return _predictions(model, _test(data))
 
 
@@ -174,7 +182,7 @@ def compare_families(spark: SparkSession, root: str) -> DataFrame:
     train, test = _train(data), _test(data)
     fitted = {
         "logistic": logistic(0.0, 0.0, 100).fit(train),
-        "svm": one_vs_rest(0.0, 100).fit(train),
+        "svm": one_vs_rest(0.0, 100, n_classes=ctx["n_classes"]).fit(train),
         "mlp": mlp(ctx["width"], ctx["n_classes"], max_iter=100).fit(train),
     }
     scored = None
@@ -293,9 +301,11 @@ def _board(spark: SparkSession, results: dict, test: DataFrame) -> DataFrame:
 
 
 def save_final_model(spark: SparkSession, result: TuneResult, out_dir: str, model_id: int = 1) -> str:
-    """Keep the final model for serving: MLlib's own format, and its units as
-    rows in the stored-model table layout (so every scoring job can use it)."""
-    result.model.write().save(f"{out_dir}/mllib")
+    """Keep the final model for serving: its units as rows in the
+    stored-model table layout (so every scoring job can use it), and MLlib's
+    own format when it is an MLlib model."""
+    if hasattr(result.model, "write"):
+        result.model.write().save(f"{out_dir}/mllib")
     layered = as_layers(result.model, result.family)
     rows = []
     for li, units in enumerate(layered.layers, start=1):
@@ -315,7 +325,8 @@ def train_and_select(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def train_and_select_job(spark: SparkSession, root: str, out_dir: str | None = None):
     out_dir = out_dir or run_dir(spark, "train-and-select")
-    data = prepared_lines(spark, root)
+    write_ingest(beat_csv_lines(spark, root), f"{out_dir}/ingest")
+    data = prepared_lines(spark, root, f"{out_dir}/ingest")
     ctx = context(data)
     results = run_all_tuners(data, ctx)
     board = _board(spark, results, _test(data))

@@ -48,20 +48,46 @@ def test_softmax_and_hidden(spark):
     assert sum(r.p) == pytest.approx(1.0)
 
 
-@pytest.mark.parametrize("family", ["logistic", "svm", "mlp"])
+@pytest.mark.parametrize("family", ["logistic", "mlp"])
 def test_fitted_models_as_expressions(spark, family):
-    from beatflow.plans.training import prepared_beats, _train
+    from beatflow.plans.common import valid_beats_once
+    from beatflow.plans.training import _train, prepared_beats
 
     data = prepared_beats(spark, data_root("sf0.01"))
-    train = _train(data)
-    est = {"logistic": logistic(0.0, 0.0, 30), "svm": one_vs_rest(0.0, 20), "mlp": mlp(187, 5, max_iter=30)}[family]
-    model = est.fit(train)
+    est = {"logistic": logistic(0.0, 0.0, 30), "mlp": mlp(187, 5, max_iter=30)}[family]
+    model = est.fit(_train(data))
     layered = as_layers(model, family)
-    from beatflow.plans.common import valid_beats_once
-
     beats = valid_beats_once(spark, data_root("sf0.01"), "beat_id", "label", "signal")
     ours = beats.select("beat_id", argmax(class_scores(F.col("signal"), layered)).alias("ours"))
-    theirs = model.transform(to_features(beats.select("beat_id", "label", "signal"))).select("beat_id", F.col("prediction").alias("theirs"))
+    theirs = model.transform(to_features(beats)).select("beat_id", F.col("prediction").alias("theirs"))
     joined = ours.join(theirs, "beat_id")
     assert joined.count() > 0
     assert joined.filter(F.col("ours") != F.col("theirs")).count() == 0
+
+
+def test_one_vs_rest_equals_mllib(spark):
+    """With every class present, the composed one-vs-rest predicts exactly as MLlib's."""
+    from pyspark.ml.classification import OneVsRest
+
+    from beatflow.operators.models import linear_svm
+    from beatflow.plans.training import _test, _train, prepared_beats
+
+    data = prepared_beats(spark, data_root("sf0.01"))
+    ours = one_vs_rest(0.0, 20, n_classes=5).fit(_train(data))
+    theirs = OneVsRest(classifier=linear_svm(0.0, 20)).fit(_train(data))
+    a = ours.transform(_test(data)).select("beat_id", F.col("prediction").alias("a"))
+    b = theirs.transform(_test(data)).select("beat_id", F.col("prediction").alias("b"))
+    joined = a.join(b, "beat_id")
+    assert joined.count() > 0 and joined.filter(F.col("a") != F.col("b")).count() == 0
+
+
+def test_one_vs_rest_missing_class(spark):
+    """A class absent from the fit rows is never predicted, and fitting does not fail."""
+    from beatflow.plans.training import _train, prepared_beats
+
+    data = prepared_beats(spark, data_root("sf0.01"))
+    fit_rows = _train(data).filter(F.col("label") != 3.0)
+    model = one_vs_rest(0.0, 10, n_classes=5).fit(fit_rows)
+    assert len(model.layered.layers[0]) == 5
+    preds = {r.prediction for r in model.transform(_train(data)).select("prediction").distinct().collect()}
+    assert 3.0 not in preds
