@@ -95,3 +95,13 @@ def test_logistic_holdout_laws(spark):
     assert len(rows) == 8 and sum(r.is_best for r in rows.values()) == 1
     assert rows[0].validation_f1 == rows[1].validation_f1
     assert rows[4].validation_f1 == rows[6].validation_f1 and rows[5].validation_f1 == rows[7].validation_f1
+
+
+def test_linear_svm_pass_mark(spark):
+    out = T.fit_linear_svm(spark, data_root("sf0.1")).collect()
+    assert len(out) >= 500
+    accuracy = sum(r.truth == r.prediction for r in out) / len(out)
+    positives = [r for r in out if r.truth == 1.0]
+    recall = sum(r.prediction == 1.0 for r in positives) / len(positives)
+    assert accuracy >= 0.96 and recall >= 0.80
+    assert all((r.margin > 0) == (r.prediction == 1.0) for r in out)
