@@ -4,8 +4,8 @@ Each number is written from its double value in scientific notation with one
 digit before the point and 18 after, correctly rounded, then ``e``, a sign
 and two exponent digits (``9.775171065493646617e-01``). Java's formatter pads
 with zeros beyond 17 significant digits instead of rounding the exact binary
-value, so this one step is an Arrow-batched pandas UDF: whole batches of
-arrays are flattened, formatted by NumPy in one call and re-joined per row.
+value, so this one step is an Arrow-batched pandas UDF using Python's
+correctly rounded ``%`` formatting.
 """
 
 from __future__ import annotations
@@ -32,16 +32,11 @@ def _line_formatter(number_format: str):
         import numpy
         import pandas
 
-        lengths = signal.map(len).to_numpy()
-        parts = [numpy.asarray(a, dtype=numpy.float64) for a in signal]
-        flat = numpy.concatenate(parts) if parts else numpy.zeros(0)
-        texts = numpy.char.mod(number_format, flat)
-        labels = numpy.char.mod(number_format, label.to_numpy(dtype=numpy.float64))
+        fmt = number_format
         out = []
-        start = 0
-        for n, lab in zip(lengths, labels):
-            out.append(",".join([*texts[start : start + n], lab]))
-            start += n
+        for arr, lab in zip(signal, label):
+            values = numpy.asarray(arr, dtype=numpy.float64).tolist()
+            out.append(",".join([*(fmt % v for v in values), fmt % float(lab)]))
         return pandas.Series(out, dtype=object)
 
     return beat_lines

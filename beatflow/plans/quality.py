@@ -175,6 +175,44 @@ def lead_quality(spark: SparkSession, root: str) -> DataFrame:
     return narrow.groupBy("lead", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
+def channel_reject_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of each sending monitor's distinct messages.
+
+    ``(channel, reason, n, share)``: reason is ``valid`` or the stream reject
+    reason, share the part of that channel's messages. Channel names are
+    compared exactly.
+    """
+    parsed = parsed_columns(beat_stream(spark, root).select("msg_id", "channel", "line"), "line", B.BEAT_WIDTH, keep=["msg_id", "channel"])
+    once = parsed.select("msg_id", "channel", F.coalesce("reject_reason", F.lit("valid")).alias("reason")).dropDuplicates(["msg_id"])
+    counts = once.groupBy("channel", "reason").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("channel"))
+    return counts.select("channel", "reason", "n", (F.col("n") / total).alias("share"))
+
+
+# Upper bounds (seconds, exclusive) and names of the arrival-delay bands.
+DELAY_BANDS = [(0, "negative"), (60, "under_1m"), (600, "1m_to_10m"), (3600, "10m_to_1h"), (21600, "1h_to_6h")]
+DELAY_BAND_LAST = "6h_or_more"
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages by delay from ``sent_at`` to ``arrived_at``, in bands,
+    for sizing event-time watermarks from the data.
+
+    ``(band, n, max_delay_seconds)``; messages without ``sent_at`` are left out.
+    """
+    once = beat_stream(spark, root).select("msg_id", "sent_at", "arrived_at").dropDuplicates(["msg_id"])
+    seconds = F.expr("timestampdiff(MICROSECOND, sent_at, arrived_at)") / F.lit(1_000_000.0)
+    band = F.lit(DELAY_BAND_LAST)
+    for bound, name in reversed(DELAY_BANDS):
+        band = F.when(seconds < bound, F.lit(name)).otherwise(band)
+    return (
+        once.filter(F.col("sent_at").isNotNull())
+        .select(band.alias("band"), seconds.alias("s"))
+        .groupBy("band")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("max_delay_seconds"))
+    )
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 SCAN_CSV_SQL = """
@@ -261,3 +299,17 @@ WITH once AS (
          coalesce({SQL_BEAT_REASON}, 'valid') AS reason
   FROM beat_signals)
 SELECT lead, reason, count(*) AS n FROM once GROUP BY ALL"""
+
+_DISTINCT_STREAM_PARSED = sql_parsed_lines("(SELECT DISTINCT ON (msg_id) * FROM beat_stream)", 187, False)
+
+CHANNEL_REJECT_RATE_SQL = f"""
+WITH {_DISTINCT_STREAM_PARSED},
+c AS (SELECT channel, coalesce(reject_reason, 'valid') AS reason, count(*) AS n FROM parsed GROUP BY ALL)
+SELECT channel, reason, n, n / sum(n) OVER (PARTITION BY channel) AS share FROM c"""
+
+_BAND_CASE = "CASE " + " ".join(f"WHEN s < {b} THEN '{n}'" for b, n in DELAY_BANDS) + f" ELSE '{DELAY_BAND_LAST}' END"
+
+LATE_ARRIVALS_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (msg_id) msg_id, sent_at, arrived_at FROM beat_stream),
+d AS (SELECT (epoch_us(arrived_at) - epoch_us(sent_at)) / 1000000.0 AS s FROM once WHERE sent_at IS NOT NULL)
+SELECT {_BAND_CASE} AS band, count(*) AS n, max(s) AS max_delay_seconds FROM d GROUP BY ALL"""
