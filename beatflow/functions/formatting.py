@@ -10,7 +10,6 @@ correctly rounded ``%`` formatting.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ from pyspark.sql import functions as F
 EXPORT_NUMBER_FORMAT = "%.18e"
 
 
-def format_numbers(values: np.ndarray) -> np.ndarray:
-    """Format a float64 array elementwise with :data:`EXPORT_NUMBER_FORMAT`."""
-    return np.char.mod(EXPORT_NUMBER_FORMAT, values.astype(np.float64))
-
-
 def _line_formatter(number_format: str):
     """The per-batch formatter, built as a closure so that it is shipped to
     Python workers by value and needs no installed package there."""

@@ -1,20 +1,24 @@
-"""Scoring of linear and perceptron models as plain column arithmetic.
+"""Scoring of linear and perceptron models held as layers of units.
 
-A model is given as layers of units, each unit a bias and a weight list.
-Each layer is one array-of-arrays literal of weights and one array of biases;
-scores come from Spark's higher-order array functions (``transform`` over the
-units, ``zip_with`` and ``aggregate`` for each dot product). The expression
-stays small whatever the width, runs in the JVM with no UDF or vector
-conversion, and works unchanged on streaming DataFrames (where MLlib's
-one-vs-rest model cannot run).
+A model is given as layers of units, each unit a bias and a weight list:
 
 - Linear (logistic, one-vs-rest SVM): ``score_k = sum_i w_k[i] * x[i] + b_k``.
 - Perceptron: ``h_j = sigmoid(sum_i w_j[i] * x[i] + b_j)`` for the hidden
   layer, then ``score_k = sum_j w_k[j] * h_j + b_k``.
 
+Two engines compute the scores, both usable on batch and streaming
+DataFrames (where MLlib's one-vs-rest model cannot run):
+
+- ``numpy`` (default): an Arrow-batched pandas UDF that multiplies each
+  batch of signals by the weight matrices. One call scores any number of
+  models, and the closure carries only NumPy arrays.
+- ``sql``: Spark's higher-order array functions (``transform`` over the
+  units, ``zip_with`` and ``aggregate`` for each dot product) over one
+  array-of-arrays literal per layer. This runs entirely in the JVM, but
+  interpreted, so it is slower.
+
 The prediction is the class with the highest score; on an exact tie the
-smaller class wins. Sums run left to right over the inputs and the bias is
-added last.
+smaller class wins.
 """
 
 from __future__ import annotations

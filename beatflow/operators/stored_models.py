@@ -3,7 +3,7 @@
 ``beat_models`` holds one row per unit: linear models have one layer with one
 unit per class; a perceptron has a hidden layer (layer 1) and an output layer
 (layer 2). A model is a handful of rows whatever the data size, so it is read
-to the driver (with its size checked) and turned into column arithmetic that
+to the driver (with its size checked) and turned into a layered scorer that
 every executor evaluates locally; no join with the data is needed.
 """
 
