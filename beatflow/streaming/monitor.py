@@ -22,6 +22,13 @@ from beatflow.streaming import jobs as J
 DEFAULT_MODEL_ID = 101
 
 
+def minute_of(ntz: str):
+    """A TIMESTAMP_NTZ truncated to its whole minute, built from its wall-clock
+    fields so no time zone is involved."""
+    c = F.col(ntz)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
+
+
 def _source(spark: SparkSession, root: str, source: str | None, max_files_per_trigger: int | None) -> DataFrame:
     if source is not None:
         return J.read_messages(spark, source, max_files_per_trigger)
@@ -139,9 +146,7 @@ def stream_class_mix_per_minute(spark, root, model_id: int = DEFAULT_MODEL_ID, w
 
     def prepare(parsed):
         valid = parsed.filter(F.col("reject_reason").isNull() & F.col("sent_at").isNotNull())
-        return J.with_prediction(valid, model).withColumn(
-            "window_start", F.date_trunc("minute", "sent_at").cast("timestamp_ntz")
-        )
+        return J.with_prediction(valid, model).withColumn("window_start", minute_of("sent_at"))
 
     return _counts(spark, root, "stream-class-mix", ["window_start", "prediction"], prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon)
 
