@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatflow.functions.fields import cast_fields, parse_line, signal_reject_reason
 
+# Lines made up for the test; most are deliberately malformed.
 LABELLED = [
     ("1.0e-01,2.5e-01,0,1", None),
     ("0.1, 0.25 ,0\t,2\r", None),

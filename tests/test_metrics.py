@@ -4,6 +4,7 @@ import pytest
 
 from beatflow.operators import metrics as M
 
+# (label, prediction) pairs made up for the test.
 ROWS = [(0, 0), (0, 0), (0, 0), (0, 1), (1, 1), (1, 0), (2, 2), (2, 3)]
 
 

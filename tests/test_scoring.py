@@ -25,6 +25,7 @@ def _numpy_predict(model, x):
 def test_stored_models_match_numpy(spark):
     root = data_root("sf0.01")
     models = load_models(beat_models(spark, root))
+    # Random signals made up for the test.
     rng = np.random.default_rng(7)
     signals = [list(map(float, np.float32(rng.random(187) * 1.2))) for _ in range(25)]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(signals)], "id int, signal array<float>")
