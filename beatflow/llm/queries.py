@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatflow.llm import bpe, hilbert_sharding, language_id, line_dedup, quality_rules
+from beatflow.llm import bpe, hilbert_sharding, jaccard_join, language_id, line_dedup, quality_rules
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +80,9 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & quality_rules.verdict(rules, counts)).alias("kept"),
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Join all documents whose sets of three-word shingles are at least 90 %
+    alike and return each one's component."""
+    return jaccard_join.link_similar(documents(spark, root), n=3, percent=90)
