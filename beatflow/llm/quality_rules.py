@@ -186,7 +186,8 @@ def labelled_counts(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> t
         .limit(most)
     )
     rows = (
-        docs.join(F.broadcast(sample), F.col("doc_id") == F.col("id"))
+        docs.select("doc_id", "text")
+        .join(F.broadcast(sample), F.col("doc_id") == F.col("id"))
         .select("id", "quality", statistics(F.col("text")).alias("counts"))
         .select("id", "quality", "counts.*")
         .toPandas()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatflow.llm import bpe, hilbert_sharding, jaccard_join, language_id, line_dedup, quality_rules
+from beatflow.llm import bpe, decontamination, hilbert_sharding, jaccard_join, language_id, line_dedup, ordinal_quality, pii, quality_rules
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +86,42 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Join all documents whose sets of three-word shingles are at least 90 %
     alike and return each one's component."""
     return jaccard_join.link_similar(documents(spark, root), n=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Find every benchmark item that a document repeats to four fifths or more
+    of its five-word shingles."""
+    return decontamination.find_items(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def graded_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Grade every document from its ratings: 0 toxic, 1 of low quality, 2 good.
+    Documents that are more likely good than not are selected."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = ordinal_quality.train(docs, labels.select("doc_id", rating.alias("grade")))
+    graded = docs.select("doc_id", ordinal_quality.grade(F.col("text"), model).alias("g"))
+    return graded.select(
+        "doc_id", F.col("g.expected").alias("expected_grade"), F.col("g.tail").alias("p_good"), (F.col("g.tail") >= 0.5).alias("selected")
+    )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data in every document. ``base_sha256`` covers the spans of
+    the patterns, ``spans`` also those that the trained classifier adds."""
+    docs = documents(spark, root)
+    found = pii.spans(docs, pii.train(docs))
+    name = lambda order, kind, s: F.struct(
+        order.alias("order"), s["start"].alias("start"), F.concat_ws(":", kind, s["start"].cast("string"), s["end"].cast("string")).alias("name")
+    )
+    named = lambda i, kind: F.transform(kind, lambda s: name(F.lit(i), F.lit(kind), s))
+    base = [named(i, kind) for i, kind in enumerate(pii.KINDS)]
+    order = lambda kind: F.array_position(F.array(*map(F.lit, pii.KINDS)), kind).cast("int") - 1
+    added = F.transform("added", lambda s: name(order(s["kind"]), s["kind"], s))
+    return found.select(
+        "doc_id",
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(F.array_join(F.concat(*base)["name"], ","), 256).alias("base_sha256"),
+        F.array_join(F.array_sort(F.concat(*base, added))["name"], ",").alias("spans"),
+        F.size("added").cast("long").alias("n_added"),
+    )
