@@ -66,13 +66,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 120, ridge: float = 1e-3) -> Model:
+def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 200, ridge: float = 1e-3, least: int = 8) -> Model:
     """Maximum likelihood with a small ridge, by full-batch Adam. Grades are 0, 1,
-    2 and so on; features that only one document has keep weight 0."""
+    2 and so on. Features of fewer than ``least`` documents keep weight 0: they would
+    only recall those documents."""
     sizes = np.fromiter(map(len, documents), np.int64, len(documents))
     slots, rows = np.concatenate([*documents, np.zeros(0, np.int64)]), np.repeat(np.arange(len(documents)), sizes)
     used, column, held = np.unique(slots, return_inverse=True, return_counts=True)
-    many = held > 1
+    many = held >= least
     keep = many[column]
     column, rows, used = (np.cumsum(many) - 1)[column[keep]], rows[keep], used[many]
     top = int(grades.max())
