@@ -12,11 +12,11 @@ writes out all pairs of a group.
    cannot be shared, so they bound the similarity. The others are ordered from rare
    to common, and a class is listed under its first few, its prefix.
 4. Under each prefix token, classes are first compared with one pivot, the class
-   with the fewest tokens of its own. Classes linked with the same pivot need no
-   further comparison with each other.
+   with the fewest tokens of its own. Classes that these links connect need no further
+   comparison with each other.
 5. Classes with equal prefix token, set size and bound form groups. Pairs of groups
-   that could still link two different pivots' classes are expanded to members, and
-   every pair is verified on the whole sets.
+   that could still link unconnected classes are expanded to members, and every such
+   pair is verified on the whole sets.
 6. Links are closed into components.
 
 A passage that many documents share is common, so it comes late in the order of
@@ -42,9 +42,10 @@ from beatflow.llm.graph import components
 from beatflow.llm.text import slices, words
 from beatflow.session import shared_dir
 
-CACHED_WORDS = 400_000
-#: Ids that are sent to every task at most; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+CACHED_WORDS = 100_000
+#: Rows of a narrow table that are sent to every task at most; a longer table is
+#: joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 class _WordHashes(dict):
@@ -66,6 +67,11 @@ def token_set(text: bytes, n: int, hashes: dict[bytes, int]) -> np.ndarray:
     return np.unique((total ^ total >> np.uint64(29)).view(np.int64))
 
 
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))
+
+
 def _div(value, by: int):
     """Whole quotient of a number or a column."""
     return F.floor(value / by) if isinstance(value, Column) else value // by
@@ -98,51 +104,70 @@ def _sketch(text: Column, n: int, percent: int) -> Column:
                     kinds.append(xxhash.xxh3_128_digest(tokens.tobytes()))
                     sizes.append(size)
                     early.append(tokens[: size - _needed(size, percent) + _spare(size, percent)] if size else tokens)
-            values = pa.array(np.concatenate(early) if early else [], pa.int64())
-            ends = pa.array(np.cumsum([0, *map(len, early)]), pa.int32())
-            yield pa.StructArray.from_arrays(
-                [pa.array(kinds, pa.binary()), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(ends, values)], ["class", "size", "early"]
-            )
+            yield pa.StructArray.from_arrays([pa.array(kinds, pa.binary()), pa.array(sizes, pa.int32()), _lists(early)], ["class", "size", "early"])
 
     return sketch(text.cast("binary"))
 
 
 def _tokens(text: Column, n: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def tokens(texts: pa.Array) -> pa.Array:
+    """Class and whole token set of each text."""
+
+    # Marked so that Spark reads the texts that a join has chosen, not all of them.
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = _WordHashes()
-        return pa.array([token_set(text or b"", n, hashes) for part in slices(texts) for text in part], pa.list_(pa.int64()))
+        for batch in batches:
+            sets = []
+            for part in slices(batch):
+                if len(hashes) > CACHED_WORDS:
+                    hashes.clear()
+                sets += [token_set(text or b"", n, hashes) for text in part]
+            kinds = [xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets]
+            yield pa.StructArray.from_arrays([pa.array(kinds, pa.binary()), _lists(sets)], ["class", "tokens"])
 
-    return tokens(text.cast("binary"))
+    return F.arrow_udf(tokens, "class binary, tokens array<long>").asNondeterministic()(text.cast("binary"))
 
 
-def _with_partner(classes: DataFrame, percent: int) -> DataFrame:
-    """Classes whose early tokens are shared often enough to have a partner."""
-    early = classes.select("class", "size", F.explode("early").alias("token"))
-    shared = early.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    # The smallest possible partner asks for the fewest shared tokens.
-    fewest = _spare(_needed(F.col("size"), percent), percent)
-    return early.join(shared, "token").groupBy("class", "size").count().where(F.col("count") >= fewest).select("class")
+def _sendable(table: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if it has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def _meetings(early: DataFrame) -> DataFrame:
+    """``node`` and ``met``, how many of its tokens other nodes have too.
+
+    Sorted by token, a shared token has an equal neighbour. Range partitions
+    split a token that very many nodes hold. What stands first or last in a batch
+    counts as shared, so ``met`` may be a little too high but never too low.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token = batch.column("token").to_numpy()
+            same = token[1:] == token[:-1]
+            yield pa.record_batch([batch.column("node").filter(pa.array(np.append(True, same) | np.append(same, True)))], ["node"])
+
+    ordered = early.repartitionByRange("token", "node").sortWithinPartitions("token")
+    return ordered.mapInArrow(shared, "node long").groupBy("node").agg(F.count("*").alias("met"))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``class``, ``size``, ``common`` (tokens that other classes hold too) and
+    """``node``, ``size``, ``common`` (tokens that other classes hold too) and
     ``prefix``, for the classes that can still have a partner."""
-    tokens = sets.select("class", "size", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    tokens = sets.select("node", "size", F.explode("tokens").alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").checkpoint()
     ordered = (
         tokens.join(counts, "token")
-        .groupBy("class", "size")
+        .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("held"))
         .withColumn("common", F.size("held"))
     )
     length = (F.col("common") - _needed(F.col("size"), percent) + 1).cast("int")
-    return ordered.where(length > 0).select("class", "size", "common", F.slice("held.token", F.lit(1), length).alias("prefix"))
+    return ordered.where(length > 0).select("node", "size", "common", F.slice("held.token", F.lit(1), length).alias("prefix"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a`` - ``b`` whose whole sets are similar enough."""
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
     union = F.size("a_tokens") + F.size("b_tokens") - both
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
@@ -150,21 +175,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     possible = lambda x, y: (100 + percent) * F.least(x["common"], y["common"]) >= percent * (x["size"] + y["size"])
-    listed = _prefixes(sets, percent).select("class", "size", "common", F.explode("prefix").alias("token")).checkpoint()
-    rank = F.struct((F.col("size") - F.col("common")).alias("own"), "class", "size", "common")
+    listed = _prefixes(sets, percent).select("node", "size", "common", F.explode("prefix").alias("token")).checkpoint()
+    rank = F.struct((F.col("size") - F.col("common")).alias("own"), "node", "size", "common")
     pivots = listed.groupBy("token").agg(F.min(rank).alias("pivot"))
-    first = listed.join(pivots, "token").where((F.col("class") != F.col("pivot.class")) & possible(listed, F.col("pivot")))
-    pairs = first.select(F.col("class").alias("a"), F.col("pivot.class").alias("b"), F.col("pivot.own").alias("own")).distinct()
-    to_pivot = pairs.join(_linked(pairs.select("a", "b"), sets, percent), ["a", "b"]).checkpoint()
-
-    # A class belongs to its best linked pivot, which may be itself.
-    own = listed.select("class", F.struct((F.col("size") - F.col("common")).alias("own"), F.col("class").alias("hub")).alias("hub"))
-    hubs = (
-        own.union(to_pivot.select("a", F.struct("own", F.col("b").alias("hub"))))
-        .groupBy("class")
-        .agg(F.min("hub")["hub"].alias("hub"))
-    )
-    placed = listed.join(hubs, "class").checkpoint()
+    first = listed.join(pivots, "token").where((F.col("node") != F.col("pivot.node")) & possible(listed, F.col("pivot")))
+    pairs = first.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()
+    to_pivot = _linked(pairs, sets, percent)
+
+    stars = components(to_pivot).checkpoint()
+    placed = listed.join(stars, "node", "left").withColumn("hub", F.coalesce("root", "node")).drop("root").checkpoint()
     groups = placed.groupBy("token", "size", "common").agg(F.min("hub").alias("low"), F.max("hub").alias("high"))
     x, y = groups.alias("x"), groups.alias("y")
     apart = (F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low"))
@@ -173,16 +192,16 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     open_pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & sides & apart & fit).select(
         F.col("x.token").alias("token"), F.col("x.size").alias("size"), F.col("x.common").alias("common"), F.col("y.size").alias("size2"), F.col("y.common").alias("common2")
     )
-    other = placed.select("token", F.col("size").alias("size2"), F.col("common").alias("common2"), F.col("class").alias("b"), F.col("hub").alias("hub2"))
+    other = placed.select("token", F.col("size").alias("size2"), F.col("common").alias("common2"), F.col("node").alias("b"), F.col("hub").alias("hub2"))
     rest = (
-        placed.withColumnRenamed("class", "a")
+        placed.withColumnRenamed("node", "a")
         .join(open_pairs, ["token", "size", "common"])
         .join(other, ["token", "size2", "common2"])
         .where("hub <> hub2")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    return to_pivot.select("a", "b").union(_linked(rest, sets, percent))
+    return stars.toDF("a", "b").union(_linked(rest, sets, percent))
 
 
 def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -191,19 +210,24 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     shared_dir(docs.sparkSession)
     sketches = docs.select("doc_id", _sketch(F.col("text"), n, percent).alias("s")).select("doc_id", "s.*").checkpoint()
     classes = (
-        sketches.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("early").alias("early"))
+        sketches.where("size > 0")
+        .groupBy("class", "size")
+        .agg(F.min("doc_id").alias("id"))
+        .withColumn("node", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    partnered = _with_partner(classes, percent)
-    chosen = sketches.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("id"), F.first("size").alias("size")).checkpoint()
-    found = chosen.join(partnered, "class").where("id is not null").checkpoint()
-    ids = F.broadcast(found) if found.count() <= BROADCAST_IDS else found
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id")).select("class", "size", "text")
+    one_each = _sendable(classes.select("class", "id", "node")).withColumnRenamed("id", "doc_id")
+    met = _meetings(sketches.join(one_each, ["class", "doc_id"]).select("node", F.explode("early").alias("token")))
+    # The smallest possible partner asks for the fewest shared tokens.
+    fewest = _spare(_needed(F.col("size"), percent), percent)
+    found = classes.join(met, "node").where(F.col("met") >= fewest).select("node", "size", "class", "id").checkpoint()
+    texts = docs.select("doc_id", "text").join(_sendable(found), F.col("doc_id") == F.col("id"))
+    read = texts.select("node", "size", "class", _tokens(F.col("text"), n).alias("own"))
     # Rows that share an id may hold other texts than the class's.
-    own = texts.select("class", "size", _sketch(F.col("text"), n, percent)["class"].alias("is"), _tokens(F.col("text"), n).alias("tokens"))
-    sets = own.where(F.col("class") == F.col("is")).drop("is").dropDuplicates(["class"]).checkpoint()
+    sets = read.where(F.col("class") == F.col("own.class")).select("node", "size", "own.tokens").dropDuplicates(["node"]).checkpoint()
 
-    roots = components(_links(sets, percent))
-    labelled = chosen.join(roots, chosen["class"] == roots["node"], "left").select("class", "id", F.coalesce("root", "class").alias("root"))
+    roots = components(_links(sets, percent)).withColumnRenamed("node", "linked")
+    labelled = classes.join(roots, F.col("node") == F.col("linked"), "left").select("class", "id", F.coalesce("root", "node").alias("root"))
     least = labelled.groupBy("root").agg(F.min("id").alias("component_id"))
     named = labelled.join(least, "root").select("class", "component_id").checkpoint()
     return (

@@ -7,8 +7,9 @@ in the document with the largest id. The other lines stay in order.
 
 A document sends each of its hashes once, never its text, and counting combines
 before the shuffle, so a line that a third of all documents share costs one
-partial row per task and document group. The hashes to drop then travel to their
-documents, whose texts move once.
+partial row per task and document group. The shared keys are written to the
+checkpoint folder; Spark then knows their size and splits the join where one key has
+very many rows. The hashes to drop travel to their documents, whose texts move once.
 
 Null and empty texts are one empty line and come back empty. Rows that share an
 id count as one document. Rows without an id count as no document and lose every
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatflow.llm.text import SPACE, slices
+from beatflow.session import shared_dir
 
 
 def _keys(lines: list[bytes], min_length: int) -> list[bytes | None]:
@@ -61,12 +63,14 @@ def drop_common_lines(docs: DataFrame, min_length: int = 20, min_documents: int
                 out.append({"text": b"\n".join(kept).decode(), "n_lines": len(lines), "n_dropped": len(lines) - len(kept)})
         return pa.array(out, result)
 
+    shared_dir(docs.sparkSession)
     keys = docs.select(F.col("doc_id").alias("id"), F.explode(line_keys(F.col("text").cast("binary"))).alias("key"))
     common = (
         keys.groupBy("key")
         .agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
         .select("key", "keeper")
+        .checkpoint()
     )
     dropped = (
         keys.join(common, "key")

@@ -16,7 +16,7 @@ def test_thresholds_are_ordered_and_grades_recovered():
 
 def test_grades_unseen_documents_and_odd_rows(spark):
     rng = np.random.default_rng(4)
-    prose = lambda: " ".join(f"word{n}" for n in rng.integers(0, 300, 40))
+    prose = lambda: " ".join(f"word{n}" for n in rng.integers(0, 300, 15))
     # The marker words are made up for the test.
     marks = ["vile ", "BUY!! ", ""]
     texts = [marks[i % 3] + prose() for i in range(600)]
