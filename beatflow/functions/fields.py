@@ -57,13 +57,19 @@ def is_numeric(text: Column) -> Column:
     return text.rlike(NUMERIC_FIELD_PATTERN)
 
 
+def _float32(text: Column) -> Column:
+    """Nearest float32 of a number's text. Spark's cast knows no signed ``nan`` in
+    lower case and gives null; among numbers, that is the only such text."""
+    return F.coalesce(text.try_cast("float"), F.lit(float("nan")).cast("float"))
+
+
 def to_float32(text: Column) -> Column:
     """Nearest float32 of a trimmed numeric field; null for any other text.
 
     ``try_cast`` to float parses directly to float32 (correctly rounded) and
     turns out-of-range magnitudes into infinities.
     """
-    return F.when(is_numeric(text), text.try_cast("float"))
+    return F.when(is_numeric(text), _float32(text))
 
 
 def is_finite(value: Column) -> Column:
@@ -75,26 +81,6 @@ def cast_fields(line: Column) -> Column:
     return F.transform(split_fields(line), lambda f: to_float32(trim_field(f)))
 
 
-def parse_line(line: Column, width: int, labels: list[int] | None = None) -> Column:
-    """Parse one text line into ``struct(signal, label, reject_reason)``.
-
-    ``width`` is the number of samples. With ``labels`` given, the line must
-    carry one more field, the class label, which must equal one of them;
-    without, the line holds samples only and ``label`` is always null.
-    ``signal`` and ``label`` are null for rejected lines.
-
-    Used inside a projection, Spark may inline the reason into every output
-    field; :func:`parsed_columns` evaluates it once instead.
-    """
-    raw = _parse_parts(line, width, labels)
-    reason = raw["reject_reason"]
-    return F.struct(
-        F.when(reason.isNull(), raw["values"]).alias("signal"),
-        F.when(reason.isNull(), raw["label_value"].cast("int")).alias("label"),
-        reason.alias("reject_reason"),
-    )
-
-
 def parsed_columns(df, line: str, width: int, labels: list[int] | None = None, keep: list[str] | None = None):
     """``df`` with ``signal``, ``label`` and ``reject_reason`` parsed from
     column ``line``, each line's fields parsed exactly once.
@@ -110,7 +96,7 @@ def parsed_columns(df, line: str, width: int, labels: list[int] | None = None, k
     fields = F.col("_fields")
     samples = F.slice(fields, 1, width)
     # Stage 2: float32 values, once.
-    step = step.select(*keep, "_fields", F.inline(F.array(F.struct(F.transform(samples, lambda f: f.try_cast("float")).alias("_values")))))
+    step = step.select(*keep, "_fields", F.inline(F.array(F.struct(F.transform(samples, _float32).alias("_values")))))
     values = F.col("_values")
     reason = (
         F.when(F.size(fields) != n_fields, F.lit(WRONG_WIDTH))
@@ -138,30 +124,6 @@ def parsed_columns(df, line: str, width: int, labels: list[int] | None = None, k
     )
 
 
-def _parse_parts(line: Column, width: int, labels: list[int] | None) -> Column:
-    """``struct(values, label_value, reject_reason)`` before nulling rejects."""
-    n_fields = width + (1 if labels is not None else 0)
-    fields = F.transform(split_fields(line), trim_field)
-    samples = F.slice(fields, 1, width)
-    values = F.transform(samples, lambda f: f.try_cast("float"))
-    not_numeric = F.exists(samples, lambda f: ~is_numeric(f))
-    not_finite = F.exists(values, lambda v: ~is_finite(v))
-    reason = (
-        F.when(F.size(fields) != n_fields, F.lit(WRONG_WIDTH))
-        .when(not_numeric, F.lit(NOT_NUMERIC))
-        .when(not_finite, F.lit(NOT_FINITE))
-    )
-    if labels is not None:
-        label_text = F.try_element_at(fields, F.lit(n_fields))
-        label_value = F.when(is_numeric(label_text), label_text.try_cast("double"))
-        good_label = label_value.isin([float(v) for v in labels])
-        reason = reason.when(~F.coalesce(good_label, F.lit(False)), F.lit(BAD_LABEL))
-    else:
-        label_value = F.lit(None).cast("double")
-    reason = reason.otherwise(F.lit(None).cast("string"))
-    return F.struct(values.alias("values"), label_value.alias("label_value"), reason.alias("reject_reason"))
-
-
 def signal_reject_reason(signal: Column, label: Column, width: int, labels: list[int]) -> Column:
     """Reject reason of an already typed beat (array of float32 plus int label).
 

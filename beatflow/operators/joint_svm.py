@@ -1,0 +1,107 @@
+"""Linear SVMs of a whole tuning run, trained together.
+
+Tuning a one-vs-rest SVM needs a binary model for every class, penalty and round of
+validation. All of them read the same rows, so one pass over the table yields every
+model's subgradient, and the number of passes no longer grows with the number of
+models. Spark adds the partial sums up in a tree; the driver holds weights only.
+
+The objective is MLlib's: mean hinge loss plus half the squared norm of the weights
+over standardised features times ``regParam``, with a free intercept. Steps are Adam
+steps with a falling rate. ``maxIter`` limits them, and each model keeps its best point
+so far, so one run serves every ``maxIter`` of a grid.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.storagelevel import StorageLevel
+
+from beatflow.functions.scoring import LayeredModel, Unit
+
+BLOCK_ROWS = 2048
+RATE = 0.3
+PATIENCE = 60
+TOLERANCE = 1e-4
+
+
+def _blocks(rows):
+    """A partition as matrices of features with their labels and held-out
+    rounds."""
+    while part := [(row.features.toArray(), row.label, row.held) for row in itertools.islice(rows, BLOCK_ROWS)]:
+        x, label, held = zip(*part)
+        yield np.array(x), np.array(label, int), np.array(held, int)
+
+
+def fit_svms(rows: DataFrame, reg_params: list[float], max_iters: list[int], n_classes: int, rounds: int) -> dict[tuple[float, int, int], LayeredModel]:
+    """Models by ``(regParam, maxIter, round)``. ``rows`` has ``features``,
+    ``label`` and ``held``, the round that leaves the row out (-1: none).
+
+    As everywhere in the library, a class without rows in a round is never predicted,
+    and a round's only class always is."""
+    blocks = rows.select("features", "label", "held").rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    add = lambda a, b: tuple(x + y for x, y in zip(a, b))
+    try:
+
+        def totals(block):
+            x, label, held = block
+            used = (held[:, None] != np.arange(rounds)).astype(float)
+            return used.T @ x, used.T @ x**2, used.T @ (label[:, None] == np.arange(n_classes))
+
+        total, squares, members = blocks.map(totals).treeReduce(add)
+        n = members.sum(1)[:, None]
+        mean = total / np.maximum(n, 1)
+        spread = np.sqrt(np.maximum(squares - n * mean**2, 0) / np.maximum(n - 1, 1))
+        scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+
+        # One model per round, penalty and class, over standardised features.
+        shape = (rounds, len(reg_params), n_classes)
+        penalty = np.array(reg_params)[None, :, None]
+        point = np.zeros((*shape, mean.shape[1] + 1))
+        best, lowest, first, second = point.copy(), np.full(shape, np.inf), np.zeros_like(point), np.zeros_like(point)
+        kept, last_gain = {}, 0
+        for step in range(1, max(max_iters) + 1):
+            weights = point[..., :-1] * scale[:, None, None]
+            bias = point[..., -1] - (weights * mean[:, None, None]).sum(-1)
+
+            def slopes(block):
+                x, label, held = block
+                side = 2.0 * (label[:, None] == np.arange(n_classes)) - 1
+                side = (side[:, None, None] * (held[:, None] != np.arange(rounds))[:, :, None, None]).repeat(len(reg_params), 2)
+                short = 1 - side * ((x @ weights.reshape(-1, x.shape[1]).T).reshape(len(x), *shape) + bias)
+                short[side == 0] = 0
+                push = -side * (short > 0)
+                return np.maximum(short, 0).sum(0), push.sum(0), (push.reshape(len(x), -1).T @ x).reshape(*shape, -1)
+
+            loss, push, pull = blocks.map(slopes).treeReduce(add)
+            count = np.maximum(n[:, :, None], 1)
+            value = loss / count + penalty / 2 * (point[..., :-1] ** 2).sum(-1)
+            better = value < lowest
+            if (lowest - value > TOLERANCE * np.abs(value)).any():
+                last_gain = step
+            best[better], lowest = point[better], np.minimum(value, lowest)
+            slope = np.append((pull - push[..., None] * mean[:, None, None]) * scale[:, None, None], push[..., None], -1) / count[..., None]
+            slope[..., :-1] += penalty[..., None] * point[..., :-1]
+            first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
+            rate = RATE / np.sqrt(step)
+            point = point - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+            if step in max_iters:
+                kept[step] = best.copy()
+            if step - last_gain > PATIENCE:
+                break
+    finally:
+        blocks.unpersist()
+
+    def model(r: int, p: int, found: np.ndarray) -> LayeredModel:
+        units = []
+        for k in range(n_classes):
+            weights = found[r, p, k, :-1] * scale[r]
+            bias = found[r, p, k, -1] - weights @ mean[r]
+            if members[r, k] in (0, n[r, 0]):
+                weights, bias = np.zeros_like(weights), np.inf if members[r, k] else -np.inf
+            units.append(Unit(float(bias), tuple(map(float, weights))))
+        return LayeredModel("svm", (tuple(units),))
+
+    return {(reg, limit, r): model(r, p, kept.get(limit, best)) for r in range(rounds) for p, reg in enumerate(reg_params) for limit in max_iters}

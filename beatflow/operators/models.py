@@ -46,13 +46,15 @@ class Family:
 
     ``canonical`` maps a grid point to the point whose fit is provably the
     same model (used to fit duplicates once); by default every point is its
-    own.
+    own. ``fit_together``, if given, fits all of a tuning run's models at once:
+    ``(rows with held, points, rounds, ctx)`` to a model per point and round.
     """
 
     name: str
     axes: tuple[GridAxis, ...]
     build: callable
     canonical: callable = field(default=lambda p: p)
+    fit_together: callable | None = None
 
     def points(self) -> list[dict]:
         """Grid points in order, the last axis varying fastest."""
@@ -186,12 +188,22 @@ def logistic_family() -> Family:
     )
 
 
+def _svms_together(rows: DataFrame, points: list[dict], rounds: int, ctx: dict) -> list[list[LayeredClassifier]]:
+    """Every point's one-vs-rest SVM for every round."""
+    from beatflow.operators.joint_svm import fit_svms
+
+    distinct = lambda name: list(dict.fromkeys(p[name] for p in points))
+    fitted = fit_svms(rows, distinct("regParam"), distinct("maxIter"), ctx["n_classes"], rounds)
+    return [[LayeredClassifier(fitted[p["regParam"], p["maxIter"], r]) for r in range(rounds)] for p in points]
+
+
 def svm_family(parallelism: int = 5) -> Family:
     """Grid regParam {1, 0} x maxIter {100, 1000} for every binary model."""
     return Family(
         "svm",
         (GridAxis("regParam", (1.0, 0.0)), GridAxis("maxIter", (100, 1000))),
         lambda p, ctx: one_vs_rest(p["regParam"], p["maxIter"], ctx.get("inner_parallelism", parallelism), ctx.get("n_classes")),
+        fit_together=_svms_together,
     )
 
 

@@ -323,14 +323,20 @@ def train_and_select(spark: SparkSession, root: str, out_dir: str | None = None)
     return board
 
 
-def train_and_select_job(spark: SparkSession, root: str, out_dir: str | None = None):
-    out_dir = out_dir or run_dir(spark, "train-and-select")
+def _select(spark: SparkSession, root: str, out_dir: str):
+    """Tune six ways on the CSV export: the leaderboard, its winner, the rows."""
     write_ingest(beat_csv_lines(spark, root), f"{out_dir}/ingest")
     data = prepared_lines(spark, root, f"{out_dir}/ingest")
     ctx = context(data)
     results = run_all_tuners(data, ctx)
     board = _board(spark, results, _test(data))
     winner = board.filter("winner").select("family", "strategy").collect()[0]
+    return board, winner, data, ctx
+
+
+def train_and_select_job(spark: SparkSession, root: str, out_dir: str | None = None):
+    out_dir = out_dir or run_dir(spark, "train-and-select")
+    board, winner, data, ctx = _select(spark, root, out_dir)
     final = run_tuner(winner["family"], winner["strategy"], data.withColumn("split", F.lit("train")), ctx)
     save_final_model(spark, final, f"{out_dir}/final")
     board.write.parquet(f"{out_dir}/board")
@@ -341,8 +347,7 @@ def train_and_select_job(spark: SparkSession, root: str, out_dir: str | None = N
 def refit_full(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Re-run the winning tuner, search included, on all valid beats."""
     out_dir = out_dir or run_dir(spark, "refit-full")
-    board, _ = train_and_select_job(spark, root, f"{out_dir}/select")
-    winner = board.filter("winner").collect()[0]
+    _, winner, _, _ = _select(spark, root, f"{out_dir}/select")
     data = prepared_beats(spark, root).withColumn("split", F.lit("train"))
     ctx = context(data)
     result = run_tuner(winner["family"], winner["strategy"], data, ctx)

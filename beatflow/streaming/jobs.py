@@ -13,11 +13,6 @@ Delivery guarantees:
   are dropped by exact de-duplication on ``msg_id``: the state store keeps
   one small key per message (use the RocksDB state store provider for large
   streams), and the result does not depend on arrival order or batching.
-  When the log is known to arrive in ``arrived_at`` order, ``dedupe_horizon``
-  (such as ``"1 hour"``) bounds the state instead: de-duplicating on
-  ``(msg_id, arrived_at)`` under a watermark on ``arrived_at`` is then still
-  exact, since a copy either finds its original in the state or is older
-  than the watermark and dropped as late.
 - Running counts are written in update mode through ``foreachBatch`` as an
   upsert log (each changed row tagged with its batch id, appended). The
   current table is the latest version of every key, so a replayed batch only
@@ -35,9 +30,6 @@ from beatflow.functions.scoring import LayeredModel, argmax, class_scores
 from beatflow.operators.beats import BEAT_WIDTH
 from beatflow.sources.tables import BEAT_STREAM_SCHEMA, table_path
 
-DEFAULT_DEDUPE_HORIZON = None
-
-
 # ---------------------------------------------------------------- sources
 
 
@@ -75,22 +67,9 @@ def parse_messages(messages: DataFrame, width: int = BEAT_WIDTH) -> DataFrame:
     return parsed_columns(messages, "line", width).drop("label")
 
 
-def event_time(ntz) -> "Column":
-    """A TIMESTAMP for watermarks from a TIMESTAMP_NTZ wall clock, read as UTC
-    whatever the session time zone (so it is monotone in the wall clock)."""
-    return F.to_utc_timestamp(F.col(ntz).cast("timestamp"), F.current_timezone())
-
-
-def distinct_messages(messages: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message (see the module notes)."""
-    if horizon is None:
-        return messages.dropDuplicates(["msg_id"])
-    return (
-        messages.withColumn("_arrived", event_time("arrived_at"))
-        .withWatermark("_arrived", horizon)
-        .dropDuplicates(["msg_id", "_arrived"])
-        .drop("_arrived")
-    )
+    return messages.dropDuplicates(["msg_id"])
 
 
 def with_prediction(parsed: DataFrame, model: LayeredModel) -> DataFrame:

@@ -54,10 +54,10 @@ def stream_parse(spark, root, work_dir=None, source=None, trigger=None, max_file
     return spark.read.parquet(f"{wd}/rows").select("msg_id", "signal", "reject_reason")
 
 
-def stream_rejects(spark, root, work_dir=None, source=None, trigger=None, max_files_per_trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def stream_rejects(spark, root, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Quarantine: each distinct rejected message with its original line and reason."""
     wd = _dirs(spark, "stream-rejects", work_dir)
-    msgs = J.distinct_messages(_source(spark, root, source, max_files_per_trigger), dedupe_horizon)
+    msgs = J.distinct_messages(_source(spark, root, source, max_files_per_trigger))
     rejects = J.parse_messages(msgs).filter(F.col("reject_reason").isNotNull())
     out = rejects.select("msg_id", "channel", "arrived_at", "line", "reject_reason")
     J.run(J.append_to_table(out, f"{wd}/quarantine", f"{wd}/checkpoint", trigger))
@@ -75,22 +75,22 @@ def stream_score(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, s
     return spark.read.parquet(f"{wd}/rows").select("msg_id", "channel", "arrived_at", "prediction")
 
 
-def land_stream_lines(spark, root, work_dir=None, source=None, trigger=None, max_files_per_trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def land_stream_lines(spark, root, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Land each distinct message once, valid or not, restart-safe."""
     wd = _dirs(spark, "land-stream", work_dir)
-    msgs = J.distinct_messages(_source(spark, root, source, max_files_per_trigger), dedupe_horizon)
+    msgs = J.distinct_messages(_source(spark, root, source, max_files_per_trigger))
     J.run(J.append_to_table(msgs, f"{wd}/landed", f"{wd}/checkpoint", trigger))
     return spark.read.parquet(f"{wd}/landed").select("msg_id", "channel", "sent_at", "arrived_at", "line")
 
 
-def classify_stream(spark: SparkSession, messages: DataFrame, model, work_dir: str, trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def classify_stream(spark: SparkSession, messages: DataFrame, model, work_dir: str, trigger=None) -> DataFrame:
     """Classify distinct messages with ``model`` into ``{work_dir}/predictions``
     and quarantine rejected lines into ``{work_dir}/quarantine``.
 
     Two queries share the source, each with its own checkpoint, so each sink
     commits exactly once.
     """
-    parsed = J.with_prediction(J.parse_messages(J.distinct_messages(messages, dedupe_horizon)), model)
+    parsed = J.with_prediction(J.parse_messages(J.distinct_messages(messages)), model)
     preds = parsed.select("msg_id", "channel", "arrived_at", "prediction", "reject_reason")
     rejects = parsed.filter(F.col("reject_reason").isNotNull()).select("msg_id", "channel", "arrived_at", "line", "reject_reason")
     q1 = J.append_to_table(preds, f"{work_dir}/predictions", f"{work_dir}/checkpoints/predictions", trigger)
@@ -100,41 +100,41 @@ def classify_stream(spark: SparkSession, messages: DataFrame, model, work_dir: s
     return spark.read.parquet(f"{work_dir}/predictions").select("msg_id", "channel", "arrived_at", "prediction", "reject_reason")
 
 
-def stream_classify(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def stream_classify(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Whole streaming job: classify each distinct message, quarantine bad lines."""
     wd = _dirs(spark, "stream-classify", work_dir)
     model = load_model(beat_models(spark, root), model_id)
-    return classify_stream(spark, _source(spark, root, source, max_files_per_trigger), model, wd, trigger, dedupe_horizon)
+    return classify_stream(spark, _source(spark, root, source, max_files_per_trigger), model, wd, trigger)
 
 
-def _counts(spark, root, name, keys, prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon) -> DataFrame:
+def _counts(spark, root, name, keys, prepare, work_dir, source, trigger, max_files_per_trigger) -> DataFrame:
     wd = _dirs(spark, name, work_dir)
-    msgs = J.distinct_messages(_source(spark, root, source, max_files_per_trigger), dedupe_horizon)
+    msgs = J.distinct_messages(_source(spark, root, source, max_files_per_trigger))
     counts = prepare(J.parse_messages(msgs)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     J.run(J.upsert_log(counts, f"{wd}/upserts", f"{wd}/checkpoint", trigger))
     return J.latest_versions(spark, f"{wd}/upserts", list(keys), ["n"])
 
 
-def stream_prediction_counts(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def stream_prediction_counts(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Running count of distinct valid messages per predicted class."""
     model = load_model(beat_models(spark, root), model_id)
 
     def prepare(parsed):
         return J.with_prediction(parsed.filter(F.col("reject_reason").isNull()), model)
 
-    return _counts(spark, root, "stream-prediction-counts", ["prediction"], prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon)
+    return _counts(spark, root, "stream-prediction-counts", ["prediction"], prepare, work_dir, source, trigger, max_files_per_trigger)
 
 
-def stream_reject_counts(spark, root, work_dir=None, source=None, trigger=None, max_files_per_trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def stream_reject_counts(spark, root, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Running count of distinct messages per outcome (valid or reject reason)."""
 
     def prepare(parsed):
         return parsed.withColumn("reason", F.coalesce("reject_reason", F.lit("valid")))
 
-    return _counts(spark, root, "stream-reject-counts", ["reason"], prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon)
+    return _counts(spark, root, "stream-reject-counts", ["reason"], prepare, work_dir, source, trigger, max_files_per_trigger)
 
 
-def stream_class_mix_per_minute(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def stream_class_mix_per_minute(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Distinct valid messages per minute of ``sent_at`` and predicted class.
 
     Minutes are keys of an update-mode aggregation with no watermark on
@@ -148,17 +148,17 @@ def stream_class_mix_per_minute(spark, root, model_id: int = DEFAULT_MODEL_ID, w
         valid = parsed.filter(F.col("reject_reason").isNull() & F.col("sent_at").isNotNull())
         return J.with_prediction(valid, model).withColumn("window_start", minute_of("sent_at"))
 
-    return _counts(spark, root, "stream-class-mix", ["window_start", "prediction"], prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon)
+    return _counts(spark, root, "stream-class-mix", ["window_start", "prediction"], prepare, work_dir, source, trigger, max_files_per_trigger)
 
 
-def stream_counts_by_channel(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None, dedupe_horizon=J.DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def stream_counts_by_channel(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
     """Running count of distinct valid messages per channel and predicted class."""
     model = load_model(beat_models(spark, root), model_id)
 
     def prepare(parsed):
         return J.with_prediction(parsed.filter(F.col("reject_reason").isNull()), model)
 
-    return _counts(spark, root, "stream-channel-counts", ["channel", "prediction"], prepare, work_dir, source, trigger, max_files_per_trigger, dedupe_horizon)
+    return _counts(spark, root, "stream-channel-counts", ["channel", "prediction"], prepare, work_dir, source, trigger, max_files_per_trigger)
 
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL (batch)

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from beatflow.functions.fields import cast_fields, parse_line, signal_reject_reason
+from beatflow.functions.fields import cast_fields, parsed_columns, signal_reject_reason
 
 # Lines made up for the test; most are deliberately malformed.
 LABELLED = [
@@ -20,6 +20,9 @@ LABELLED = [
     ("c0,c1,c2,c3", "not_numeric"),
     ("0.1,NaN,0,1", "not_finite"),
     ("0.1,-Infinity,0,1", "not_finite"),
+    ("-nan,0.25,0,1", "not_finite"),
+    ("0.1,+nan,0,1", "not_finite"),
+    ("0.1,-NAN,0,1", "not_finite"),
     ("0.1,1e50,0,1", "not_finite"),
     ("0.1,0.25,0,1.5", "bad_label"),
     ("0.1,0.25,0,-1", "bad_label"),
@@ -34,7 +37,7 @@ LABELLED = [
 
 @pytest.mark.parametrize("line,reason", LABELLED)
 def test_labelled_reasons(spark, line, reason):
-    row = spark.createDataFrame([(line,)], "line string").select(parse_line(F.col("line"), 3, [0, 1, 2, 3, 4]).alias("p")).first().p
+    row = spark.createDataFrame([(line,)], "line string").transform(parsed_columns, "line", 3, [0, 1, 2, 3, 4]).first()
     assert row.reject_reason == reason
     if reason is None:
         assert row.label is not None and len(row.signal) == 3
@@ -44,12 +47,12 @@ def test_labelled_reasons(spark, line, reason):
 
 def test_unlabelled_width(spark):
     df = spark.createDataFrame([("1,2,3",), ("1,2,3,0",), ("1,2",), (" 1 ,2,3\n",)], "line string")
-    got = [r.p.reject_reason for r in df.select(parse_line(F.col("line"), 3).alias("p")).collect()]
+    got = [r.reject_reason for r in parsed_columns(df, "line", 3).collect()]
     assert got == [None, "wrong_width", "wrong_width", None]
 
 
 def test_float32_rounding_and_specials(spark):
-    df = spark.createDataFrame([("9.775171065493646617e-01,nan,-inf,3e39,abc,,0.5",)], "line string")
+    df = spark.createDataFrame([("9.775171065493646617e-01,nan,-inf,3e39,abc,,0.5,-nan",)], "line string")
     vals = df.select(cast_fields(F.col("line")).alias("v")).first().v
     import numpy as np
 
@@ -57,6 +60,7 @@ def test_float32_rounding_and_specials(spark):
     assert math.isnan(vals[1])
     assert vals[2] == float("-inf") and vals[3] == float("inf")
     assert vals[4] is None and vals[5] is None and vals[6] == 0.5
+    assert math.isnan(vals[7])
 
 
 def test_typed_signal_reasons(spark):

@@ -62,15 +62,3 @@ def test_running_counts_restart(spark, scratch):
     _write_parts(f"{root}/beat_stream.parquet", src, [1], 2)
     counts = monitor.stream_reject_counts(spark, root, work_dir=f"{scratch}/w", source=src)
     assert sum(r.n for r in counts.collect()) == _batch_distinct(spark, root).count()
-
-
-def test_bounded_dedupe_on_ordered_log(spark, scratch):
-    """With the log in arrival order, the watermark-bounded de-duplication is exact too."""
-    root = data_root("sf0.01")
-    src = f"{scratch}/source"
-    _write_parts(f"{root}/beat_stream.parquet", src, [0, 1, 2, 3], 4)
-    landed = monitor.land_stream_lines(
-        spark, root, work_dir=f"{scratch}/w", source=src, max_files_per_trigger=1, dedupe_horizon="10 minutes"
-    )
-    ok, msg = same_rows(landed.collect(), _batch_distinct(spark, root).select(*landed.columns).collect())
-    assert ok, msg

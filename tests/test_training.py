@@ -105,3 +105,13 @@ def test_linear_svm_pass_mark(spark):
     recall = sum(r.prediction == 1.0 for r in positives) / len(positives)
     assert accuracy >= 0.96 and recall >= 0.80
     assert all((r.margin > 0) == (r.prediction == 1.0) for r in out)
+
+
+@pytest.mark.parametrize("tuner", [T.tune_svm_holdout, T.tune_svm_kfold])
+def test_svm_tuners_choose_a_good_point(spark, tuner):
+    rows = tuner(spark, data_root("sf0.01")).collect()
+    score = "mean_f1" if "mean_f1" in rows[0].asDict() else "valid_f1"
+    scores = [r[score] if score in r.asDict() else r[3] for r in rows]
+    best = [r for r in rows if r.is_best]
+    assert [r.point for r in rows] == [0, 1, 2, 3] and len(best) == 1
+    assert best[0].point == scores.index(max(scores)) and best[0].test_f1 > 0.8
