@@ -175,7 +175,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     possible = lambda x, y: (100 + percent) * F.least(x["common"], y["common"]) >= percent * (x["size"] + y["size"])
-    listed = _prefixes(sets, percent).select("node", "size", "common", F.explode("prefix").alias("token")).checkpoint()
+    listed = _prefixes(sets, percent).select("node", "size", "common", "prefix", F.posexplode("prefix").alias("at", "token")).checkpoint()
     rank = F.struct((F.col("size") - F.col("common")).alias("own"), "node", "size", "common")
     pivots = listed.groupBy("token").agg(F.min(rank).alias("pivot"))
     first = listed.join(pivots, "token").where((F.col("node") != F.col("pivot.node")) & possible(listed, F.col("pivot")))
@@ -192,12 +192,17 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     open_pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & sides & apart & fit).select(
         F.col("x.token").alias("token"), F.col("x.size").alias("size"), F.col("x.common").alias("common"), F.col("y.size").alias("size2"), F.col("y.common").alias("common2")
     )
-    other = placed.select("token", F.col("size").alias("size2"), F.col("common").alias("common2"), F.col("node").alias("b"), F.col("hub").alias("hub2"))
+    other = placed.withColumnsRenamed({"node": "b", "size": "size2", "common": "common2", "hub": "hub2", "prefix": "prefix2", "at": "at2"})
+    # A pair is taken at its first shared token alone. It shares none before that, so
+    # the places of the token bound what it can share.
+    earliest = F.get(F.array_intersect("prefix", "prefix2"), F.lit(0)) == F.col("token")
+    left = F.least(F.col("common") - F.col("at"), F.col("common2") - F.col("at2"))
+    enough = (100 + percent) * left >= percent * (F.col("size") + F.col("size2"))
     rest = (
         placed.withColumnRenamed("node", "a")
         .join(open_pairs, ["token", "size", "common"])
         .join(other, ["token", "size2", "common2"])
-        .where("hub <> hub2")
+        .where((F.col("hub") != F.col("hub2")) & enough & earliest)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
