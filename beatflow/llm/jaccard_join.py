@@ -15,8 +15,9 @@ writes out all pairs of a group.
    with the fewest tokens of its own. Classes that these links connect need no further
    comparison with each other.
 5. Classes with equal prefix token, set size and bound form groups. Pairs of groups
-   that could still link unconnected classes are expanded to members, and every such
-   pair is verified on the whole sets.
+   that could still link unconnected classes are expanded to members. Places in the
+   order and bitmaps of the tokens bound what two members share, and every pair that
+   stays possible is verified on the whole sets.
 6. Links are closed into components.
 
 A passage that many documents share is common, so it comes late in the order of
@@ -46,6 +47,10 @@ CACHED_WORDS = 100_000
 #: Rows of a narrow table that are sent to every task at most; a longer table is
 #: joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: First tokens of a prefix that tell whether a pair was already met.
+HEAD = 32
+#: 64-bit words of the bitmap that stands for a class's tokens.
+BITMAP_WORDS = 8
 
 
 class _WordHashes(dict):
@@ -151,18 +156,19 @@ def _meetings(early: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``size``, ``common`` (tokens that other classes hold too) and
-    ``prefix``, for the classes that can still have a partner."""
+    """``node``, ``size``, ``common`` (tokens that other classes hold too), their
+    ``bitmap`` and ``prefix``, for the classes that can still have a partner."""
     tokens = sets.select("node", "size", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").checkpoint()
+    word = lambda k: F.expr(f"bit_or(if(token & {BITMAP_WORDS - 1} = {k}, shiftleft(1L, cast(shiftright(token, 8) & 63 as int)), 0L))")
     ordered = (
         tokens.join(counts, "token")
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("held"))
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("held"), F.array(*map(word, range(BITMAP_WORDS))).alias("bitmap"))
         .withColumn("common", F.size("held"))
     )
     length = (F.col("common") - _needed(F.col("size"), percent) + 1).cast("int")
-    return ordered.where(length > 0).select("node", "size", "common", F.slice("held.token", F.lit(1), length).alias("prefix"))
+    return ordered.where(length > 0).select("node", "size", "common", "bitmap", F.slice("held.token", F.lit(1), length).alias("prefix"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +181,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     possible = lambda x, y: (100 + percent) * F.least(x["common"], y["common"]) >= percent * (x["size"] + y["size"])
-    listed = _prefixes(sets, percent).select("node", "size", "common", "prefix", F.posexplode("prefix").alias("at", "token")).checkpoint()
+    prefixes = _prefixes(sets, percent).checkpoint()
+    listed = prefixes.select("node", "size", "common", F.posexplode("prefix").alias("at", "token"))
     rank = F.struct((F.col("size") - F.col("common")).alias("own"), "node", "size", "common")
     pivots = listed.groupBy("token").agg(F.min(rank).alias("pivot"))
     first = listed.join(pivots, "token").where((F.col("node") != F.col("pivot.node")) & possible(listed, F.col("pivot")))
@@ -189,20 +196,35 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     apart = (F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low"))
     sides = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.common") <= F.col("y.common")))
     fit = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.size") + F.col("y.size"))
-    open_pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & sides & apart & fit).select(
-        F.col("x.token").alias("token"), F.col("x.size").alias("size"), F.col("x.common").alias("common"), F.col("y.size").alias("size2"), F.col("y.common").alias("common2")
+    open_pairs = (
+        x.join(y, (F.col("x.token") == F.col("y.token")) & sides & apart & fit)
+        .select("x.token", "x.size", "x.common", F.col("y.size").alias("size2"), F.col("y.common").alias("common2"))
+        .checkpoint()
     )
-    other = placed.withColumnsRenamed({"node": "b", "size": "size2", "common": "common2", "hub": "hub2", "prefix": "prefix2", "at": "at2"})
-    # A pair is taken at its first shared token alone. It shares none before that, so
-    # the places of the token bound what it can share.
-    earliest = F.get(F.array_intersect("prefix", "prefix2"), F.lit(0)) == F.col("token")
-    left = F.least(F.col("common") - F.col("at"), F.col("common2") - F.col("at2"))
-    enough = (100 + percent) * left >= percent * (F.col("size") + F.col("size2"))
+
+    # Members of open groups carry the head of their prefix; a whole prefix on each of
+    # its rows would grow with the square of a text's length.
+    group = ["token", "size", "common"]
+    open_groups = open_pairs.select(*group).union(open_pairs.select("token", "size2", "common2")).distinct()
+    heads = prefixes.select("node", "bitmap", F.slice("prefix", 1, HEAD).alias("head"))
+    members = placed.join(open_groups, group, "left_semi").join(heads, "node").checkpoint()
+    other = members.withColumnsRenamed({"node": "b", "size": "size2", "common": "common2", "hub": "hub2", "head": "head2", "at": "at2", "bitmap": "bitmap2"})
+    # A pair that shares a token of both heads is taken at the first such token alone.
+    # What it may share before the present token and outside the heads, and what both
+    # sets still have from here on, bounds all that it shares.
+    shared = F.get(F.array_intersect("head", "head2"), F.lit(0))
+    beyond = lambda at: F.greatest(F.col(at) - HEAD, F.lit(0))
+    before = F.least("at", "at2", beyond("at") + beyond("at2"))
+    ahead = before + F.least(F.col("common") - F.col("at"), F.col("common2") - F.col("at2"))
+    # Each bit that one bitmap alone has set is a token that the other set lacks.
+    alone = lambda one, two: sum(F.bit_count(F.get(one, F.lit(k)).bitwiseAND(F.bitwise_not(F.get(two, F.lit(k))))) for k in range(BITMAP_WORDS))
+    most = F.least(ahead, F.col("common") - alone("bitmap", "bitmap2"), F.col("common2") - alone("bitmap2", "bitmap"))
+    enough = (100 + percent) * most >= percent * (F.col("size") + F.col("size2"))
     rest = (
-        placed.withColumnRenamed("node", "a")
-        .join(open_pairs, ["token", "size", "common"])
+        members.withColumnRenamed("node", "a")
+        .join(open_pairs, group)
         .join(other, ["token", "size2", "common2"])
-        .where((F.col("hub") != F.col("hub2")) & enough & earliest)
+        .where((F.col("hub") != F.col("hub2")) & enough & F.coalesce(shared == F.col("token"), F.lit(True)))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
