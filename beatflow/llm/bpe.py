@@ -196,9 +196,13 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that packed token ids stand for. Unknown ids raise."""
 
+    pieces = [piece for piece, _ in sorted(ranks.items(), key=lambda item: item[1])]
+    if len(pieces) != max(ranks.values()) + 1:
+        raise ValueError("ranks must count from 0 without gaps")
+
     @F.arrow_udf("binary")
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: piece for piece, rank in ranks.items()}.__getitem__
+        token = pieces.__getitem__
         for batch in batches:
             yield pa.array(
                 [None if v is None else b"".join(map(token, np.frombuffer(v, "<u4").tolist())) for part in slices(batch) for v in part],

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
