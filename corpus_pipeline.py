@@ -27,16 +27,27 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(F.col("found") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "found")).select(docs.columns)
 
 
+def keep_one_of_equal(docs: DataFrame) -> DataFrame:
+    """Keep the row with the largest ``doc_id`` of those with the same text."""
+    rank = F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")])
+    rows = docs.groupBy(F.sha2(F.col("text").cast("binary"), 256)).agg(F.max_by(F.struct("*"), rank).alias("row"))
+    return rows.select("row.*")
+
+
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that three documents or more share from all but one of them."""
-    cleaned = line_dedup.drop_common_lines(docs)
+    """Drop lines that three documents or more share from all but one of them.
+
+    Equal texts are reduced to one first. Otherwise their lines would count as shared,
+    and each copy but one would stay as a remnant that no longer resembles the whole."""
+    cleaned = line_dedup.drop_common_lines(keep_one_of_equal(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are 80 % alike."""
+    """Keep one document of each group whose five-word shingles are 80 % alike, and
+    none that has lost all its words with the shared lines."""
     linked = jaccard_join.link_similar(docs, n=5, percent=80)
-    copies = linked.where("doc_id <> component_id").select("doc_id").distinct()
+    copies = linked.where("doc_id <> component_id or n_shingles = 0").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -16,6 +16,26 @@ def test_each_stage_decides(spark, scratch):
     documents(spark, list(texts.values()), list(texts)).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
-    assert sorted(rows) == [1, 3, 4, 5, 9]
+    assert sorted(rows) == [1, 3, 4, 5, 10]
     assert [line in rows[i].text for i in (3, 4, 5)] == [False, False, True]
     assert all(r.n_tokens * 4 == len(r.ids) and r.n_chars == len(r.text) for r in rows.values())
+
+
+def kept(spark, scratch, texts, ids=None):
+    """Documents after line and near-copy removal, as ``(doc_id, text)``."""
+    docs = documents(spark, texts, ids)
+    for number, stage in enumerate((corpus_pipeline.drop_common_lines, corpus_pipeline.keep_one_of_similar)):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+    return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+
+
+def page(name, lines=6):
+    return "\n".join(f"the {name} line {i} tells of river {name}{i} and its old stone bridge" for i in range(lines))
+
+
+def test_many_copies_leave_one_whole_document(spark, scratch):
+    whole = page("grey") + "\nshort end"
+    shared = "\n".join(page(name, 1) for name in "abc")
+    others = [shared + "\n" + page(f"other{i}") for i in range(3)]
+    assert kept(spark, scratch, [whole] * 4 + [shared] + others) == [(3, whole), (5, page("other0")), (6, page("other1")), (7, others[2])]
