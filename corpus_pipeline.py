@@ -45,9 +45,12 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles are 80 % alike, and
-    none that has lost all its words with the shared lines."""
+    none that has lost all its words with the shared lines.
+
+    The largest ``doc_id`` stays, since that document also kept the shared lines."""
     linked = jaccard_join.link_similar(docs, n=5, percent=80)
-    copies = linked.where("doc_id <> component_id or n_shingles = 0").select("doc_id").distinct()
+    largest = linked.where("n_shingles > 0").groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
+    copies = linked.select("doc_id").join(largest, "doc_id", "left_anti").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

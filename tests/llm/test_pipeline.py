@@ -16,7 +16,7 @@ def test_each_stage_decides(spark, scratch):
     documents(spark, list(texts.values()), list(texts)).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
-    assert sorted(rows) == [1, 3, 4, 5, 10]
+    assert sorted(rows) == [2, 3, 4, 5, 10]
     assert [line in rows[i].text for i in (3, 4, 5)] == [False, False, True]
     assert all(r.n_tokens * 4 == len(r.ids) and r.n_chars == len(r.text) for r in rows.values())
 
@@ -39,3 +39,10 @@ def test_many_copies_leave_one_whole_document(spark, scratch):
     shared = "\n".join(page(name, 1) for name in "abc")
     others = [shared + "\n" + page(f"other{i}") for i in range(3)]
     assert kept(spark, scratch, [whole] * 4 + [shared] + others) == [(3, whole), (5, page("other0")), (6, page("other1")), (7, others[2])]
+
+
+def test_shared_lines_outlive_near_copies(spark, scratch):
+    line = "this notice stands below every story of the river"
+    body = " ".join(f"word{i}" for i in range(200))
+    texts = [f"{name}\n{line}" for name in ("a story of its own kind", body, body + " end")]
+    assert kept(spark, scratch, texts) == [(0, "a story of its own kind"), (2, texts[2])]
