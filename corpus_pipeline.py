@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from beatflow.llm import bpe, decontamination, jaccard_join, language_id, line_dedup
 from beatflow.session import run_dir
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,17 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(F.col("found") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "found")).select(docs.columns)
 
 
+def row_key() -> Column:
+    """Tells rows apart that share a ``doc_id`` or have none. Unlike a bare null, equal
+    keys always match."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose key is a ``doc_id`` of ``dropped``."""
+    return docs.withColumn("key", row_key()).join(dropped.toDF("key"), "key", "left_anti").select(docs.columns)
+
+
 def keep_one_of_equal(docs: DataFrame) -> DataFrame:
     """Keep the row with the largest ``doc_id`` of those with the same text."""
     rank = F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")])
@@ -48,16 +59,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     none that has lost all its words with the shared lines.
 
     The largest ``doc_id`` stays, since that document also kept the shared lines."""
-    linked = jaccard_join.link_similar(docs, n=5, percent=80)
+    linked = jaccard_join.link_similar(docs.select(row_key().alias("doc_id"), "text"), n=5, percent=80)
     largest = linked.where("n_shingles > 0").groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
     copies = linked.select("doc_id").join(largest, "doc_id", "left_anti").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    leaks = decontamination.find_items(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return without(docs, leaks)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,3 +46,15 @@ def test_shared_lines_outlive_near_copies(spark, scratch):
     body = " ".join(f"word{i}" for i in range(200))
     texts = [f"{name}\n{line}" for name in ("a story of its own kind", body, body + " end")]
     assert kept(spark, scratch, texts) == [(0, "a story of its own kind"), (2, texts[2])]
+
+
+def test_rows_with_repeated_or_missing_ids(spark, scratch):
+    one, two, three = page("one"), page("two"), page("three")
+    near = two.replace("\n", " ")
+    assert kept(spark, scratch, [one, one, two, near, three, page("four")], [1, 1, 1, None, None, None]) == sorted(
+        [(1, one), (1, two), (None, three), (None, page("four"))], key=str
+    )
+    item = "which of these seven rivers flows north through the old grey town"
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, [one, two + " " + item, three, item], [None, None, 1, 1])
+    assert {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()} == {one, three}
