@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is found, and fill in missing
-    ``lang``."""
+    ``lang``. Where no document has one to learn from, only texts without a letter go."""
     pieces = language_id.read_pieces()
     model = language_id.train(docs, pieces)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select("*", language_id.identify(F.col("text"), model, pieces)["lang"].alias("found"))
     return found.where(F.col("found") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "found")).select(docs.columns)
 

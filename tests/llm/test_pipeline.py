@@ -2,6 +2,7 @@ import os
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 from rows import documents
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -58,3 +59,8 @@ def test_rows_with_repeated_or_missing_ids(spark, scratch):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = documents(spark, [one, two + " " + item, three, item], [None, None, 1, 1])
     assert {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()} == {one, three}
+
+
+def test_without_known_languages_texts_stay(spark, scratch):
+    docs = documents(spark, ["the old bridge", "мост", "12 34 !?", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch).collect()) == [0, 1]
