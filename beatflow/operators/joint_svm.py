@@ -8,7 +8,8 @@ models. Spark adds the partial sums up in a tree; the driver holds weights only.
 The objective is MLlib's: mean hinge loss plus half the squared norm of the weights
 over standardised features times ``regParam``, with a free intercept. Steps are Adam
 steps with a falling rate. ``maxIter`` limits them, and each model keeps its best point
-so far, so one run serves every ``maxIter`` of a grid.
+so far, so one run serves every ``maxIter`` of a grid. Training ends early only when
+no model's best value has gained a millionth over ``PATIENCE`` steps together.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from beatflow.functions.scoring import LayeredModel, Unit
 BLOCK_ROWS = 2048
 RATE = 0.3
 PATIENCE = 60
-TOLERANCE = 1e-4
+TOLERANCE = 1e-6
 
 
 def _blocks(rows):
@@ -61,7 +62,7 @@ def fit_svms(rows: DataFrame, reg_params: list[float], max_iters: list[int], n_c
         penalty = np.array(reg_params)[None, :, None]
         point = np.zeros((*shape, mean.shape[1] + 1))
         best, lowest, first, second = point.copy(), np.full(shape, np.inf), np.zeros_like(point), np.zeros_like(point)
-        kept, last_gain = {}, 0
+        kept, before = {}, lowest
         for step in range(1, max(max_iters) + 1):
             weights = point[..., :-1] * scale[:, None, None]
             bias = point[..., -1] - (weights * mean[:, None, None]).sum(-1)
@@ -79,8 +80,6 @@ def fit_svms(rows: DataFrame, reg_params: list[float], max_iters: list[int], n_c
             count = np.maximum(n[:, :, None], 1)
             value = loss / count + penalty / 2 * (point[..., :-1] ** 2).sum(-1)
             better = value < lowest
-            if (lowest - value > TOLERANCE * np.abs(value)).any():
-                last_gain = step
             best[better], lowest = point[better], np.minimum(value, lowest)
             slope = np.append((pull - push[..., None] * mean[:, None, None]) * scale[:, None, None], push[..., None], -1) / count[..., None]
             slope[..., :-1] += penalty[..., None] * point[..., :-1]
@@ -89,8 +88,10 @@ def fit_svms(rows: DataFrame, reg_params: list[float], max_iters: list[int], n_c
             point = point - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
             if step in max_iters:
                 kept[step] = best.copy()
-            if step - last_gain > PATIENCE:
-                break
+            if step % PATIENCE == 0:
+                if not (before - lowest > TOLERANCE * np.abs(lowest)).any():
+                    break
+                before = lowest
     finally:
         blocks.unpersist()
 

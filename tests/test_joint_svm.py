@@ -1,0 +1,10 @@
+from beatflow.operators import joint_svm
+from pyspark.ml.linalg import Vectors
+
+
+def test_slow_steady_progress_is_not_the_end(spark, monkeypatch):
+    monkeypatch.setattr(joint_svm, "RATE", 1e-5)
+    rows = spark.createDataFrame([(Vectors.dense(i % 7, i % 2), i % 2, -1) for i in range(40)], ["features", "label", "held"]).coalesce(1)
+    models = joint_svm.fit_svms(rows, [0.01], [100, 150], n_classes=2, rounds=1)
+    early, late = (models[0.01, limit, 0].layers[0][1].weights[1] for limit in (100, 150))
+    assert 0 < early < late
