@@ -33,8 +33,8 @@ from beatflow.session import materialize, run_dir
 from beatflow.sources.tables import beat_csv_lines
 
 # Target bytes of one partition of a prepared training table. Iterative fits
-# scan it hundreds of times, so partitions are sized from the row count:
-# few for small tables (less per-iteration task overhead), more as it grows.
+# scan it hundreds of times, so every core gets a partition at least, and a
+# table that outgrows this size gets more.
 TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 BYTES_PER_ROW_PER_SAMPLE = 8
 
@@ -60,7 +60,7 @@ def _prepare(rows: DataFrame, key: str, keep: str | None = None, width: int = B.
     )
     df = materialize(df)
     n = df.count()
-    parts = max(1, math.ceil(n * width * BYTES_PER_ROW_PER_SAMPLE / TARGET_PARTITION_BYTES))
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n * width * BYTES_PER_ROW_PER_SAMPLE / TARGET_PARTITION_BYTES))
     current = df.rdd.getNumPartitions()
     if parts < current:
         df = df.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)

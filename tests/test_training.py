@@ -115,3 +115,8 @@ def test_svm_tuners_choose_a_good_point(spark, tuner):
     best = [r for r in rows if r.is_best]
     assert [r.point for r in rows] == [0, 1, 2, 3] and len(best) == 1
     assert best[0].point == scores.index(max(scores)) and best[0].test_f1 > 0.8
+
+
+def test_small_training_tables_use_every_core(spark):
+    data = T.prepared_beats(spark, data_root("sf0.001"))
+    assert data.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
