@@ -151,7 +151,8 @@ def _batch_scorer(all_layers):
             h = x
             for j, (w, b) in enumerate(layers):
                 z = h @ w.T + b
-                h = 1.0 / (1.0 + numpy.exp(-z)) if j < len(layers) - 1 else z
+                with numpy.errstate(over="ignore"):
+                    h = 1.0 / (1.0 + numpy.exp(-z)) if j < len(layers) - 1 else z
             per_model.append(h)
         rows = [[m[i] for m in per_model] for i in range(len(x))]
         out[present] = pandas.Series(rows, index=signal.index[present], dtype=object)
@@ -167,6 +168,32 @@ def numpy_scores(models: Sequence[LayeredModel]):
     return F.pandas_udf(body, "array<array<double>>")
 
 
+def predicted_classes(models: Sequence[LayeredModel]):
+    """A column function ``signal -> array<int>``: for every row without a null
+    signal, the class that each of ``models`` predicts. Equal layers of any number of
+    models cost one matrix product a batch."""
+    all_layers = [_matrices(m) for m in models]
+
+    def classes(signal):
+        import numpy
+        import pandas
+
+        if signal.empty:
+            return pandas.Series([], dtype=object)
+        x = numpy.stack(signal.to_numpy()).astype(numpy.float64)
+        first = x @ numpy.concatenate([layers[0][0] for layers in all_layers]).T
+        found, at = [], 0
+        for (weights, bias), *rest in all_layers:
+            h = first[:, at : at + len(bias)] + bias
+            at += len(bias)
+            for w, b in rest:
+                h = (1 + numpy.tanh(h / 2)) / 2 @ w.T + b
+            found.append(h.argmax(1))
+        return pandas.Series(list(numpy.stack(found, 1)))
+
+    return F.pandas_udf(classes, "array<int>")
+
+
 def argmax(scores: Column) -> Column:
     """Index of the largest score as a double; the first index on ties."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("double")

@@ -1,9 +1,9 @@
 """The three classifier families, their default grids, and fitted models in
 layered form.
 
-Families wrap MLlib estimators (multinomial logistic regression, one-vs-rest
-linear SVM, multilayer perceptron); fitting is MLlib's distributed
-optimisation over a vector column. A fitted model is then converted to a
+Single models come from MLlib estimators over a vector column; tuning runs, which
+need many models of the same rows, train them together (``joint_training``). Either
+way a fitted model becomes a
 :class:`~beatflow.functions.scoring.LayeredModel`, so that batch and streaming
 scoring use the same scorer as stored models do.
 """
@@ -11,7 +11,7 @@ scoring use the same scorer as stored models do.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.classification import (
     LinearSVC,
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatflow.functions.scoring import LayeredModel, Unit
+from beatflow.operators.joint_training import Task
 
 DEFAULT_SEED = 42
 DEFAULT_HIDDEN = (8,)
@@ -40,21 +41,20 @@ class GridAxis:
     values: tuple
 
 
-@dataclass
+@dataclass(frozen=True)
 class Family:
-    """A model family: how to build its estimator for a grid point, and its grid.
-
-    ``canonical`` maps a grid point to the point whose fit is provably the
-    same model (used to fit duplicates once); by default every point is its
-    own. ``fit_together``, if given, fits all of a tuning run's models at once:
-    ``(rows with held, points, rounds, ctx)`` to a model per point and round.
-    """
+    """A model family and its tuning grid."""
 
     name: str
     axes: tuple[GridAxis, ...]
-    build: callable
-    canonical: callable = field(default=lambda p: p)
-    fit_together: callable | None = None
+
+    def task(self, point: dict, held_round: int) -> Task:
+        """The training behind a grid point, without its ``maxIter``.
+
+        Points that provably end in the same model share a task: without a penalty
+        its mix has no effect, and the perceptron's solver chooses its own steps."""
+        reg_param = float(point.get("regParam", 0.0))
+        return Task(self.name, held_round, reg_param, float(point.get("elasticNetParam", 0.0)) if reg_param else 0.0)
 
     def points(self) -> list[dict]:
         """Grid points in order, the last axis varying fastest."""
@@ -110,52 +110,6 @@ class LayeredClassifier:
         return with_scores.withColumn("prediction", argmax(F.col("_scores"))).drop("_scores")
 
 
-class OneVsRestSVM:
-    """One binary linear SVM per class, class k against the rest, for classes
-    0 to ``n_classes - 1``; the prediction is the class with the largest margin.
-
-    The class count comes from the caller (the whole table), not from the fit
-    rows, since a fold may miss a rare class. A class with no positive fit row
-    gets a margin of minus infinity, so it is never predicted; when the fit
-    rows hold a single class, that class always wins. The binary fits run
-    concurrently, each a distributed MLlib job.
-    """
-
-    def __init__(self, reg_param: float = 0.0, max_iter: int = 100, n_classes: int | None = None, parallelism: int = 5):
-        self.reg_param = reg_param
-        self.max_iter = max_iter
-        self.n_classes = n_classes
-        self.parallelism = parallelism
-
-    def fit(self, df: DataFrame) -> LayeredClassifier:
-        from beatflow.operators.tuning import run_concurrently
-
-        rows = df.select("features", F.col("label").cast("double").alias("label"))
-        present = {int(r[0]) for r in rows.groupBy("label").count().select("label").collect()}
-        n = self.n_classes if self.n_classes is not None else max(present) + 1
-        width = len(rows.select("features").first()[0])
-
-        def fit_one(k: int):
-            def run() -> Unit:
-                if k not in present:
-                    return Unit(float("-inf"), (0.0,) * width)
-                if present == {k}:
-                    return Unit(float("inf"), (0.0,) * width)
-                binary = rows.withColumn("label", (F.col("label") == float(k)).cast("double"))
-                m = linear_svm(self.reg_param, self.max_iter).fit(binary)
-                return Unit(float(m.intercept), tuple(float(x) for x in m.coefficients.toArray()))
-
-            return run
-
-        units = run_concurrently([fit_one(k) for k in range(n)], self.parallelism)
-        return LayeredClassifier(LayeredModel("svm", (tuple(units),)))
-
-
-def one_vs_rest(reg_param: float = 0.0, max_iter: int = 100, parallelism: int = 5, n_classes: int | None = None) -> OneVsRestSVM:
-    """One binary linear SVM per class; predicts the class with the largest margin."""
-    return OneVsRestSVM(reg_param, max_iter, n_classes, parallelism)
-
-
 def mlp(width: int, n_classes: int, hidden: Sequence[int] = DEFAULT_HIDDEN, step_size: float = 0.03, max_iter: int = 100, seed: int = DEFAULT_SEED, solver: str = "l-bfgs") -> MultilayerPerceptronClassifier:
     """Feed-forward network: sigmoid hidden layers, softmax output, log loss."""
     return MultilayerPerceptronClassifier(
@@ -170,58 +124,14 @@ def mlp(width: int, n_classes: int, hidden: Sequence[int] = DEFAULT_HIDDEN, step
 # ---------------------------------------------------------------- families and grids
 
 
-def logistic_family() -> Family:
-    """Grid regParam {1, 0} x elasticNetParam {1, 0} x maxIter {100, 1000}.
-
-    At regParam 0 the elastic-net mix has no effect, so points differing only
-    in elasticNetParam share one fit.
-    """
-    return Family(
-        "logistic",
-        (
-            GridAxis("regParam", (1.0, 0.0)),
-            GridAxis("elasticNetParam", (1.0, 0.0)),
-            GridAxis("maxIter", (100, 1000)),
-        ),
-        lambda p, ctx: logistic(p["regParam"], p["elasticNetParam"], p["maxIter"]),
-        lambda p: {**p, "elasticNetParam": 0.0} if p["regParam"] == 0.0 else p,
-    )
-
-
-def _svms_together(rows: DataFrame, points: list[dict], rounds: int, ctx: dict) -> list[list[LayeredClassifier]]:
-    """Every point's one-vs-rest SVM for every round."""
-    from beatflow.operators.joint_svm import fit_svms
-
-    distinct = lambda name: list(dict.fromkeys(p[name] for p in points))
-    fitted = fit_svms(rows, distinct("regParam"), distinct("maxIter"), ctx["n_classes"], rounds)
-    return [[LayeredClassifier(fitted[p["regParam"], p["maxIter"], r]) for r in range(rounds)] for p in points]
-
-
-def svm_family(parallelism: int = 5) -> Family:
-    """Grid regParam {1, 0} x maxIter {100, 1000} for every binary model."""
-    return Family(
-        "svm",
-        (GridAxis("regParam", (1.0, 0.0)), GridAxis("maxIter", (100, 1000))),
-        lambda p, ctx: one_vs_rest(p["regParam"], p["maxIter"], ctx.get("inner_parallelism", parallelism), ctx.get("n_classes")),
-        fit_together=_svms_together,
-    )
-
-
-def mlp_family(seed: int = DEFAULT_SEED, hidden: Sequence[int] = DEFAULT_HIDDEN) -> Family:
-    """Grid stepSize {1, 0.01} x maxIter {100, 1000}.
-
-    The default L-BFGS solver ignores stepSize, so points differing only in
-    stepSize share one fit.
-    """
-    return Family(
-        "mlp",
-        (GridAxis("stepSize", (1.0, 0.01)), GridAxis("maxIter", (100, 1000))),
-        lambda p, ctx: mlp(ctx["width"], ctx["n_classes"], hidden, p["stepSize"], p["maxIter"], seed),
-        lambda p: {**p, "stepSize": 1.0},
-    )
-
+LOGISTIC = Family(
+    "logistic",
+    (GridAxis("regParam", (1.0, 0.0)), GridAxis("elasticNetParam", (1.0, 0.0)), GridAxis("maxIter", (100, 1000))),
+)
+SVM = Family("svm", (GridAxis("regParam", (1.0, 0.0)), GridAxis("maxIter", (100, 1000))))
+MLP = Family("mlp", (GridAxis("stepSize", (1.0, 0.01)), GridAxis("maxIter", (100, 1000))))
 
-FAMILIES = {"logistic": logistic_family, "svm": svm_family, "mlp": mlp_family}
+FAMILIES = {family.name: family for family in (LOGISTIC, SVM, MLP)}
 
 
 def params_text(point: dict) -> str:

@@ -72,6 +72,15 @@ def _layered(rows) -> LayeredModel:
     return LayeredModel(family, tuple(ordered))
 
 
+def unit_rows(model: LayeredModel, model_id: int, strategy: str, params: str) -> list[tuple]:
+    """A model as rows of the stored-model table."""
+    return [
+        (model_id, model.family, strategy, params, number, unit, u.bias, list(u.weights))
+        for number, units in enumerate(model.layers, start=1)
+        for unit, u in enumerate(units)
+    ]
+
+
 def score(df: DataFrame, model: LayeredModel, signal: str = "signal", keep_scores: bool = False) -> DataFrame:
     """Append ``prediction`` (double) and optionally ``scores`` to each row."""
     scores = class_scores(F.col(signal), model)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -14,23 +14,23 @@ from beatflow.functions.buckets import hash_bucket
 from beatflow.operators import beats as B
 from beatflow.operators import csv_lines as C
 from beatflow.operators import metrics as M
+from beatflow.operators.joint_training import Task, fit_together
 from beatflow.operators.models import (
     FAMILIES,
-    as_layers,
+    LayeredClassifier,
     linear_svm,
     logistic,
     mlp,
-    one_vs_rest,
     params_text,
     to_features,
 )
-from beatflow.operators.selection import family_tie_rank, strategy_tie_rank
-from beatflow.operators.stored_models import score
-from beatflow.operators.tuning import TuneResult, tune_holdout, tune_kfold, weighted_f1_of
+from beatflow.operators.selection import family_tie_rank, mark_strategy
+from beatflow.operators.stored_models import unit_rows
+from beatflow.operators.tuning import TuneResult, run_tuners
 from beatflow.plans.common import valid_beats_once
 from beatflow.plans.quality import write_ingest
 from beatflow.session import materialize, run_dir
-from beatflow.sources.tables import beat_csv_lines
+from beatflow.sources.tables import BEAT_MODELS_SCHEMA, beat_csv_lines
 
 # Target bytes of one partition of a prepared training table. Iterative fits
 # scan it hundreds of times, so every core gets a partition at least, and a
@@ -59,14 +59,10 @@ def _prepare(rows: DataFrame, key: str, keep: str | None = None, width: int = B.
         hash_bucket(k, "fold", B.N_FOLDS).alias("fold"),
     )
     df = materialize(df)
-    n = df.count()
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n * width * BYTES_PER_ROW_PER_SAMPLE / TARGET_PARTITION_BYTES))
-    current = df.rdd.getNumPartitions()
-    if parts < current:
-        df = df.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    elif parts > current:
-        df = df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() * width * BYTES_PER_ROW_PER_SAMPLE / TARGET_PARTITION_BYTES))
+    # Rows always meet in the same order, so that sums over them, and thus the
+    # models, are the same in every run.
+    return df.repartition(parts, keep).sortWithinPartitions(keep).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def prepared_beats(spark: SparkSession, root: str) -> DataFrame:
@@ -160,11 +156,15 @@ def fit_linear_svm(spark: SparkSession, root: str, target: int = 2) -> DataFrame
     return out.select("beat_id", "truth", vector_to_array("rawPrediction")[1].alias("margin"), "prediction")
 
 
+def _one_vs_rest(rows: DataFrame, n_classes: int) -> LayeredClassifier:
+    task = Task("svm")
+    return LayeredClassifier(fit_together(rows.withColumn("held", F.lit(0)), [task], [100], n_classes)[task, 100])
+
+
 def fit_one_vs_rest(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest linear SVM predicting by the largest margin."""
     data = prepared_beats(spark, root)
-    model = one_vs_rest(0.0, 100, n_classes=context(data)["n_classes"]).fit(_train(data))
-    return _predictions(model, _test(data))
+    return _predictions(_one_vs_rest(_train(data), context(data)["n_classes"]), _test(data))
 
 
 def fit_mlp(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -182,7 +182,7 @@ def compare_families(spark: SparkSession, root: str) -> DataFrame:
     train, test = _train(data), _test(data)
     fitted = {
         "logistic": logistic(0.0, 0.0, 100).fit(train),
-        "svm": one_vs_rest(0.0, 100, n_classes=ctx["n_classes"]).fit(train),
+        "svm": _one_vs_rest(train, ctx["n_classes"]),
         "mlp": mlp(ctx["width"], ctx["n_classes"], max_iter=100).fit(train),
     }
     scored = None
@@ -195,14 +195,6 @@ def compare_families(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- tuning
 
 
-def run_tuner(family: str, strategy: str, data: DataFrame, ctx: dict, parallelism: int = 8) -> TuneResult:
-    fam = FAMILIES[family]()
-    train = _train(data)
-    if strategy == "holdout":
-        return tune_holdout(fam, train, ctx, parallelism)
-    return tune_kfold(fam, train, ctx, B.N_FOLDS, parallelism)
-
-
 def _grid_columns(family: str) -> list[tuple[str, str, T.DataType]]:
     if family == "logistic":
         return [("reg_param", "regParam", T.DoubleType()), ("elastic_net_param", "elasticNetParam", T.DoubleType()), ("max_iter", "maxIter", T.IntegerType())]
@@ -211,7 +203,7 @@ def _grid_columns(family: str) -> list[tuple[str, str, T.DataType]]:
     return [("step_size", "stepSize", T.DoubleType()), ("max_iter", "maxIter", T.IntegerType())]
 
 
-def _tuner_rows(spark: SparkSession, result: TuneResult, test_f1: float | None) -> DataFrame:
+def _tuner_rows(spark: SparkSession, result: TuneResult) -> DataFrame:
     grid = _grid_columns(result.family)
     score_name = "validation_f1" if result.strategy == "holdout" else "mean_f1"
     fields = [T.StructField("point", T.IntegerType())]
@@ -221,15 +213,12 @@ def _tuner_rows(spark: SparkSession, result: TuneResult, test_f1: float | None)
     for t in result.trials:
         values = [float(t.params[p]) if isinstance(ty, T.DoubleType) else int(t.params[p]) for _, p, ty in grid]
         best = t.point == result.best
-        rows.append((t.point, *values, t.score, best, test_f1 if best else None))
+        rows.append((t.point, *values, t.score, best, result.test_f1 if best else None))
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
 def _tune_query(spark: SparkSession, root: str, family: str, strategy: str) -> DataFrame:
-    data = prepared_beats(spark, root)
-    ctx = context(data)
-    result = run_tuner(family, strategy, data, ctx)
-    return _tuner_rows(spark, result, weighted_f1_of(result.model, _test(data)))
+    return _tuner_rows(spark, _tune(prepared_beats(spark, root), [(family, strategy)])[family, strategy])
 
 
 def tune_logistic_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -259,20 +248,17 @@ def tune_mlp_kfold(spark: SparkSession, root: str) -> DataFrame:
 TUNERS = [(f, s) for f in ("logistic", "svm", "mlp") for s in ("holdout", "kfold")]
 
 
-def run_all_tuners(data: DataFrame, ctx: dict) -> dict[tuple[str, str], TuneResult]:
-    return {(f, s): run_tuner(f, s, data, ctx) for f, s in TUNERS}
+def _tune(data: DataFrame, tuners: list[tuple[str, str]]) -> dict[tuple[str, str], TuneResult]:
+    return run_tuners(data, [(FAMILIES[f], s) for f, s in tuners], context(data)["n_classes"], B.N_FOLDS)
 
 
 def tuning_report(spark: SparkSession, root: str) -> DataFrame:
     """Every trial of the six tuners with each tuner's choice and test score."""
-    data = prepared_beats(spark, root)
-    ctx = context(data)
     rows = []
-    for (family, strategy), result in run_all_tuners(data, ctx).items():
-        test_f1 = weighted_f1_of(result.model, _test(data))
+    for (family, strategy), result in _tune(prepared_beats(spark, root), TUNERS).items():
         for t in result.trials:
             best = t.point == result.best
-            rows.append((family, strategy, t.point, params_text(t.params), t.score, best, test_f1 if best else None))
+            rows.append((family, strategy, t.point, params_text(t.params), t.score, best, result.test_f1 if best else None))
     schema = "family string, strategy string, point int, params string, score double, is_best boolean, test_f1 double"
     return spark.createDataFrame(rows, schema)
 
@@ -280,39 +266,19 @@ def tuning_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 
-def _board(spark: SparkSession, results: dict, test: DataFrame) -> DataFrame:
+def _board(spark: SparkSession, results: dict[tuple[str, str], TuneResult]) -> DataFrame:
     """Test accuracy and F1 of each tuner's refit model, with chosen/winner flags."""
-    scored = None
-    for (family, strategy), result in results.items():
-        part = result.model.transform(test).select(
-            F.lit(family).alias("family"), F.lit(strategy).alias("strategy"), "label", "prediction"
-        )
-        scored = part if scored is None else scored.unionByName(part)
-    board = M.scores(M.confusion_cells(scored, by=["family", "strategy"]), by=["family", "strategy"])
-    board = materialize(board.select("family", "strategy", "accuracy", "weighted_f1"))
-    from pyspark.sql import Window
-
-    per_family = Window.partitionBy("family").orderBy(
-        F.col("weighted_f1").desc(), strategy_tie_rank(F.col("family"), F.col("strategy"))
-    )
-    board = board.withColumn("chosen", F.row_number().over(per_family) == 1)
-    overall = Window.orderBy(F.col("chosen").desc(), F.col("weighted_f1").desc(), family_tie_rank(F.col("family")))
+    rows = [(*tuner, result.test_accuracy, result.test_f1) for tuner, result in results.items()]
+    board = spark.createDataFrame(rows, "family string, strategy string, accuracy double, weighted_f1 double")
+    board = board.withColumn("chosen", mark_strategy(board))
+    overall = Window.partitionBy(F.lit(0)).orderBy(F.col("chosen").desc(), F.col("weighted_f1").desc(), family_tie_rank(F.col("family")))
     return board.withColumn("winner", F.row_number().over(overall) == 1)
 
 
 def save_final_model(spark: SparkSession, result: TuneResult, out_dir: str, model_id: int = 1) -> str:
-    """Keep the final model for serving: its units as rows in the
-    stored-model table layout (so every scoring job can use it), and MLlib's
-    own format when it is an MLlib model."""
-    if hasattr(result.model, "write"):
-        result.model.write().save(f"{out_dir}/mllib")
-    layered = as_layers(result.model, result.family)
-    rows = []
-    for li, units in enumerate(layered.layers, start=1):
-        for ui, u in enumerate(units):
-            rows.append((model_id, result.family, result.strategy, result.params_text(), li, ui, u.bias, list(u.weights)))
-    from beatflow.sources.tables import BEAT_MODELS_SCHEMA
-
+    """Keep the final model for serving: its units as rows in the stored-model
+    table layout, which every scoring job reads."""
+    rows = unit_rows(result.model.layered, model_id, result.strategy, result.params_text())
     spark.createDataFrame(rows, BEAT_MODELS_SCHEMA).write.parquet(f"{out_dir}/beat_models.parquet")
     return out_dir
 
@@ -327,37 +293,33 @@ def _select(spark: SparkSession, root: str, out_dir: str):
     """Tune six ways on the CSV export: the leaderboard, its winner, the rows."""
     write_ingest(beat_csv_lines(spark, root), f"{out_dir}/ingest")
     data = prepared_lines(spark, root, f"{out_dir}/ingest")
-    ctx = context(data)
-    results = run_all_tuners(data, ctx)
-    board = _board(spark, results, _test(data))
-    winner = board.filter("winner").select("family", "strategy").collect()[0]
-    return board, winner, data, ctx
+    board = _board(spark, _tune(data, TUNERS))
+    board.write.parquet(f"{out_dir}/board")
+    board = spark.read.parquet(f"{out_dir}/board").select("family", "strategy", "accuracy", "weighted_f1", "chosen", "winner")
+    return board, tuple(board.where("winner").select("family", "strategy").first()), data
+
+
+def _refit(data: DataFrame, winner: tuple[str, str]) -> TuneResult:
+    """Run the winning tuner again, its search included, on all rows."""
+    return _tune(data.withColumn("split", F.lit("train")), [winner])[winner]
 
 
 def train_and_select_job(spark: SparkSession, root: str, out_dir: str | None = None):
     out_dir = out_dir or run_dir(spark, "train-and-select")
-    board, winner, data, ctx = _select(spark, root, out_dir)
-    final = run_tuner(winner["family"], winner["strategy"], data.withColumn("split", F.lit("train")), ctx)
-    save_final_model(spark, final, f"{out_dir}/final")
-    board.write.parquet(f"{out_dir}/board")
-    out = spark.read.parquet(f"{out_dir}/board").select("family", "strategy", "accuracy", "weighted_f1", "chosen", "winner")
-    return out, f"{out_dir}/final"
+    board, winner, data = _select(spark, root, out_dir)
+    save_final_model(spark, _refit(data, winner), f"{out_dir}/final")
+    return board, f"{out_dir}/final"
 
 
 def refit_full(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Re-run the winning tuner, search included, on all valid beats."""
     out_dir = out_dir or run_dir(spark, "refit-full")
-    _, winner, _, _ = _select(spark, root, f"{out_dir}/select")
-    data = prepared_beats(spark, root).withColumn("split", F.lit("train"))
-    ctx = context(data)
-    result = run_tuner(winner["family"], winner["strategy"], data, ctx)
+    _, winner, _ = _select(spark, root, f"{out_dir}/select")
+    data = prepared_beats(spark, root)
+    result = _refit(data, winner)
     save_final_model(spark, result, f"{out_dir}/final")
-    layered = as_layers(result.model, result.family)
-    beats = valid_beats_once(spark, root, "beat_id", "label", "signal")
-    return score(beats, layered).select(
-        "beat_id",
-        F.col("label").cast("double").alias("label"),
-        "prediction",
+    return _predictions(result.model, data).select(
+        "*",
         F.lit(result.family).alias("family"),
         F.lit(result.strategy).alias("strategy"),
         F.lit(result.params_text()).alias("params"),

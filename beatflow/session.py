@@ -45,27 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    try:
-        shared_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Persist ``df`` and, when a shared folder exists, checkpoint it there.
+    """Checkpoint ``df`` in the shared folder and persist it.
 
-    Used before iterative work (model fitting reads its input many times): the
-    checkpoint cuts the lineage so a lost executor re-reads the written table
-    instead of re-running the scan, parse and de-duplication.
+    Used before iterative work (model fitting reads its input many times): a lost
+    executor re-reads the written table instead of re-running the scan, parse and
+    de-duplication. Raises where a cluster has no shared folder.
     """
-    spark = df.sparkSession
-    if has_shared_dir(spark):
-        return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)

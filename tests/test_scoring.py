@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatflow.functions.scoring import argmax, class_scores, hidden_values, softmax
-from beatflow.operators.models import as_layers, logistic, mlp, one_vs_rest, to_features
+from beatflow.operators.models import as_layers, logistic, mlp, to_features
 from beatflow.operators.stored_models import load_models
 from beatflow.sources.tables import beat_models
 from conftest import data_root
@@ -64,31 +64,3 @@ def test_fitted_models_as_expressions(spark, family):
     joined = ours.join(theirs, "beat_id")
     assert joined.count() > 0
     assert joined.filter(F.col("ours") != F.col("theirs")).count() == 0
-
-
-def test_one_vs_rest_equals_mllib(spark):
-    """With every class present, the composed one-vs-rest predicts exactly as MLlib's."""
-    from pyspark.ml.classification import OneVsRest
-
-    from beatflow.operators.models import linear_svm
-    from beatflow.plans.training import _test, _train, prepared_beats
-
-    data = prepared_beats(spark, data_root("sf0.01"))
-    ours = one_vs_rest(0.0, 20, n_classes=5).fit(_train(data))
-    theirs = OneVsRest(classifier=linear_svm(0.0, 20)).fit(_train(data))
-    a = ours.transform(_test(data)).select("beat_id", F.col("prediction").alias("a"))
-    b = theirs.transform(_test(data)).select("beat_id", F.col("prediction").alias("b"))
-    joined = a.join(b, "beat_id")
-    assert joined.count() > 0 and joined.filter(F.col("a") != F.col("b")).count() == 0
-
-
-def test_one_vs_rest_missing_class(spark):
-    """A class absent from the fit rows is never predicted, and fitting does not fail."""
-    from beatflow.plans.training import _train, prepared_beats
-
-    data = prepared_beats(spark, data_root("sf0.01"))
-    fit_rows = _train(data).filter(F.col("label") != 3.0)
-    model = one_vs_rest(0.0, 10, n_classes=5).fit(fit_rows)
-    assert len(model.layered.layers[0]) == 5
-    preds = {r.prediction for r in model.transform(_train(data)).select("prediction").distinct().collect()}
-    assert 3.0 not in preds

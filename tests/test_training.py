@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatflow.operators import metrics as M
+from beatflow.operators.stored_models import load_model
 from beatflow.plans import training as T
 from beatflow.plans.common import valid_beats_once
+from beatflow.plans.end_to_end import train_and_stream
 from beatflow.operators import beats as B
 from conftest import data_root
 
@@ -15,12 +17,6 @@ def _scores(df):
     return M.scores(M.confusion_cells(df)).first()
 
 
-def _majority_share(spark, root):
-    test = B.test_rows(valid_beats_once(spark, root, "beat_id", "label"))
-    counts = [r["count"] for r in test.groupBy("label").count().collect()]
-    return max(counts) / sum(counts)
-
-
 def test_logistic_pass_mark(spark):
     root = data_root("sf0.1")
     s = _scores(T.fit_logistic(spark, root))
@@ -36,10 +32,15 @@ def test_mlp_pass_mark_and_repeatable(spark):
     assert first.exceptAll(again).count() == 0
 
 
-def test_one_vs_rest_beats_majority(spark):
-    root = data_root("sf0.01")
-    s = _scores(T.fit_one_vs_rest(spark, root))
-    assert s.accuracy > _majority_share(spark, root)
+def test_one_vs_rest_pass_mark(spark):
+    s = _scores(T.fit_one_vs_rest(spark, data_root("sf0.1")))
+    assert s.n >= 500 and s.accuracy >= 0.85 and s.weighted_f1 >= 0.83
+
+
+def test_families_compared_on_the_same_rows(spark):
+    rows = T.compare_families(spark, data_root("sf0.01")).collect()
+    assert {r.family for r in rows} == {"logistic", "svm", "mlp"} and len({r.n for r in rows}) == 1
+    assert all(r.accuracy > 0.7 for r in rows)
 
 
 def test_full_l1_is_intercept_only(spark):
@@ -107,14 +108,43 @@ def test_linear_svm_pass_mark(spark):
     assert all((r.margin > 0) == (r.prediction == 1.0) for r in out)
 
 
-@pytest.mark.parametrize("tuner", [T.tune_svm_holdout, T.tune_svm_kfold])
-def test_svm_tuners_choose_a_good_point(spark, tuner):
-    rows = tuner(spark, data_root("sf0.01")).collect()
-    score = "mean_f1" if "mean_f1" in rows[0].asDict() else "valid_f1"
-    scores = [r[score] if score in r.asDict() else r[3] for r in rows]
-    best = [r for r in rows if r.is_best]
-    assert [r.point for r in rows] == [0, 1, 2, 3] and len(best) == 1
-    assert best[0].point == scores.index(max(scores)) and best[0].test_f1 > 0.8
+def test_report_holds_every_tuner_and_its_laws(spark):
+    root = data_root("sf0.01")
+    rows = T.tuning_report(spark, root).collect()
+    assert len(rows) == 32
+    for (family, strategy), points in {("logistic", "kfold"): 8, ("svm", "holdout"): 4, ("svm", "kfold"): 4, ("mlp", "kfold"): 4}.items():
+        trials = [r for r in rows if (r.family, r.strategy) == (family, strategy)]
+        best = [r for r in trials if r.is_best]
+        assert [r.point for r in trials] == list(range(points)) and len(best) == 1
+        assert best[0].point == [r.score for r in trials].index(max(r.score for r in trials)) and best[0].test_f1 > 0.8
+        assert all(r.test_f1 is None for r in trials if not r.is_best)
+    # A tuner that runs alone finds the same.
+    alone = T.tune_svm_kfold(spark, root).collect()
+    together = [r for r in rows if (r.family, r.strategy) == ("svm", "kfold")]
+    assert [(r.mean_f1, r.is_best, r.test_f1) for r in alone] == [(r.score, r.is_best, r.test_f1) for r in together]
+
+
+def test_winner_follows_the_board_and_is_refit_on_all_beats(spark, scratch):
+    root = data_root("sf0.01")
+    final = T.refit_full(spark, root, scratch).collect()
+    board = spark.read.parquet(f"{scratch}/select/board").collect()
+    chosen = [r for r in board if r.chosen]
+    assert len(board) == 6 and len({r.family for r in chosen}) == len(chosen) == 3
+    assert all(c.weighted_f1 == max(r.weighted_f1 for r in board if r.family == c.family) for c in chosen)
+    (winner,) = [r for r in board if r.winner]
+    assert winner.chosen and winner.weighted_f1 == max(r.weighted_f1 for r in board) >= 0.83
+    assert {(r.family, r.strategy) for r in final} == {(winner.family, winner.strategy)}
+    assert len(final) == valid_beats_once(spark, root, "beat_id").count()
+    assert sum(r.label == r.prediction for r in final) >= 0.85 * len(final)
+
+
+def test_select_then_stream_with_the_final_model(spark, scratch):
+    root = data_root("sf0.001")
+    out = train_and_stream(spark, root, scratch).collect()
+    messages = spark.read.parquet(f"{root}/beat_stream.parquet").select("msg_id").distinct().count()
+    assert len(out) == messages and all((r.prediction is None) != (r.reject_reason is None) for r in out)
+    model = load_model(spark.read.parquet(f"{scratch}/train/final/beat_models.parquet"), 1)
+    assert model.width == 187
 
 
 def test_small_training_tables_use_every_core(spark):
