@@ -19,6 +19,7 @@ from beatflow.plans.sql_fragments import (
     sql_parsed_lines,
 )
 from beatflow.session import run_dir
+from beatflow.sources.csv_files import read_lines, with_line_numbers
 from beatflow.sources.tables import beat_csv_lines, beat_signals, beat_stream
 
 
@@ -47,24 +48,22 @@ def write_ingest(lines: DataFrame, out_dir: str) -> str:
     text, so equal lines can be kept together without storing the text
     twice. Returns the table's location.
     """
-    parsed = C.parsed(lines)
+    _by_outcome(lines).write.partitionBy("outcome").parquet(out_dir)
+    return out_dir
+
+
+def _by_outcome(lines: DataFrame) -> DataFrame:
+    """Validated ``lines``; the text stays with the rejected ones only."""
     valid = F.col("reject_reason").isNull()
-    (
-        parsed.select(
-            "line_id",
-            "file_name",
-            "line_no",
-            F.md5(F.col("line")).alias("line_digest"),
-            F.when(~valid, F.col("line")).alias("line"),
-            "label",
-            "signal",
-            "reject_reason",
-            F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
-        )
-        .write.partitionBy("outcome")
-        .parquet(out_dir)
+    return C.parsed(lines).select(
+        *[c for c in lines.columns if c != "line"],
+        F.md5(F.col("line")).alias("line_digest"),
+        F.when(~valid, F.col("line")).alias("line"),
+        "label",
+        "signal",
+        "reject_reason",
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    return out_dir
 
 
 def ingest_labelled_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -77,6 +76,20 @@ def ingest_labelled_csv(spark: SparkSession, root: str, out_dir: str | None = No
     )
 
 
+def ingest_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The ingest job on real files: read a folder of headerless CSV files, validate
+    every line, write the valid beats as a typed table and quarantine the rest with
+    file, line number, text and reason.
+
+    The text is read and parsed once. The typed rows, a sixth of its size, are staged so
+    that their line numbers can be added up over the blocks of each file."""
+    out_dir = out_dir or run_dir(spark, "ingest-folder")
+    _by_outcome(read_lines(spark, folder)).write.parquet(f"{out_dir}/staged")
+    numbered = with_line_numbers(spark.read.parquet(f"{out_dir}/staged"))
+    numbered.write.partitionBy("outcome").parquet(f"{out_dir}/beats")
+    return spark.read.parquet(f"{out_dir}/beats").select("file_name", "line_no", "label", "signal", "reject_reason")
+
+
 def validate_beat_signals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row per beat with its reject reason; valid beats and the quarantine
     are written as the two outcome partitions of one table."""

@@ -21,6 +21,8 @@ Delivery guarantees:
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +54,14 @@ def read_table_stream(spark: SparkSession, root: str, name: str = "beat_stream",
     return read_messages(spark, stream_glob(table_path(root, name)), **options)
 
 
+def read_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bare text lines as ``(line)`` from files that arrive in ``folder``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(folder).select(F.col("value").alias("line"))
+
+
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a TCP socket as ``(line)``; for demos only, as the socket
     source cannot replay after a failure."""
@@ -81,11 +91,12 @@ def with_prediction(parsed: DataFrame, model: LayeredModel) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 
-def append_to_table(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def append_to_table(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append rows to a Parquet table with exactly-once commits."""
     trigger = trigger or {"availableNow": True}
     return (
         df.writeStream.format("parquet")
+        .partitionBy(*partition_by)
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -117,6 +128,35 @@ def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], values:
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def run_session(query: StreamingQuery, seconds: float, quiet_seconds: float | None = None) -> bool:
+    """Let ``query`` run for ``seconds``, then stop it once the batch in hand is done.
+
+    Starting the same query again goes on from its checkpoint. A batch that begins in the
+    moment of stopping is not committed, and the next session repeats it. With
+    ``quiet_seconds``, a session also ends when no input has come for that long; returns
+    whether it ended so."""
+    limit = time.monotonic() + seconds
+    busy, seen, due = time.monotonic(), None, None
+    while query.isActive:
+        now, active, progress = time.monotonic(), query.status["isTriggerActive"], query.lastProgress
+        batch = progress and (progress.batchId, progress.timestamp)
+        if progress and progress.numInputRows and batch != seen:
+            busy, seen = now, batch
+        if now >= limit:
+            due = due or (batch,)
+            if progress and (not active or batch != due[0]):
+                query.stop()
+                return False
+        elif active or not progress:
+            busy = now
+        elif quiet_seconds is not None and now - busy >= quiet_seconds:
+            query.stop()
+            return True
+        time.sleep(0.02)
+    run(query)
+    return True
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input, surfacing failures."""
     query.awaitTermination()

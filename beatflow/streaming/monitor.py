@@ -84,20 +84,37 @@ def land_stream_lines(spark, root, work_dir=None, source=None, trigger=None, max
 
 
 def classify_stream(spark: SparkSession, messages: DataFrame, model, work_dir: str, trigger=None) -> DataFrame:
-    """Classify distinct messages with ``model`` into ``{work_dir}/predictions``
-    and quarantine rejected lines into ``{work_dir}/quarantine``.
+    """Classify distinct messages with ``model`` into ``{work_dir}/messages``.
 
-    Two queries share the source, each with its own checkpoint, so each sink
-    commits exactly once.
+    Its partition ``outcome=rejected`` is the quarantine, which also keeps the original
+    lines. One query writes both, so each message is parsed once, one state store knows
+    the messages seen, and a batch is committed to both or to neither.
     """
     parsed = J.with_prediction(J.parse_messages(J.distinct_messages(messages)), model)
-    preds = parsed.select("msg_id", "channel", "arrived_at", "prediction", "reject_reason")
-    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select("msg_id", "channel", "arrived_at", "line", "reject_reason")
-    q1 = J.append_to_table(preds, f"{work_dir}/predictions", f"{work_dir}/checkpoints/predictions", trigger)
-    q2 = J.append_to_table(rejects, f"{work_dir}/quarantine", f"{work_dir}/checkpoints/quarantine", trigger)
-    J.run(q1)
-    J.run(q2)
-    return spark.read.parquet(f"{work_dir}/predictions").select("msg_id", "channel", "arrived_at", "prediction", "reject_reason")
+    rejected = F.col("reject_reason").isNotNull()
+    rows = parsed.select(
+        "msg_id",
+        "channel",
+        "arrived_at",
+        "prediction",
+        "reject_reason",
+        F.when(rejected, F.col("line")).alias("line"),
+        F.when(rejected, "rejected").otherwise("valid").alias("outcome"),
+    )
+    J.run(J.append_to_table(rows, f"{work_dir}/messages", f"{work_dir}/checkpoint", trigger, ("outcome",)))
+    return spark.read.parquet(f"{work_dir}/messages").select("msg_id", "channel", "arrived_at", "prediction", "reject_reason")
+
+
+def serve_lines(spark: SparkSession, lines: DataFrame, model, work_dir: str, seconds: float = 50.0, quiet_seconds: float | None = None) -> bool:
+    """One serving session: classify bare text ``lines`` every second until the time
+    limit, into ``{work_dir}/lines``.
+
+    Call it again with the same ``work_dir`` to go on where it stopped. Bad lines are kept
+    with their reason. Repeated lines stay, as nothing tells a redelivery from an equal
+    beat. Returns whether the source went quiet for ``quiet_seconds``."""
+    scored = J.with_prediction(J.parse_messages(lines), model).select("line", "prediction", "reject_reason")
+    query = J.append_to_table(scored, f"{work_dir}/lines", f"{work_dir}/checkpoint", {"processingTime": "1 second"})
+    return J.run_session(query, seconds, quiet_seconds)
 
 
 def stream_classify(spark, root, model_id: int = DEFAULT_MODEL_ID, work_dir=None, source=None, trigger=None, max_files_per_trigger=None) -> DataFrame:
