@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from beatflow.functions.buckets import hash_bucket
+from beatflow.functions.scoring import predicted_classes
 from beatflow.operators import beats as B
 from beatflow.operators import csv_lines as C
 from beatflow.operators import metrics as M
@@ -25,12 +26,13 @@ from beatflow.operators.models import (
     to_features,
 )
 from beatflow.operators.selection import family_tie_rank, mark_strategy
-from beatflow.operators.stored_models import unit_rows
+from beatflow.operators.model_store import promote
+from beatflow.operators.stored_models import load_model, unit_rows
 from beatflow.operators.tuning import TuneResult, run_tuners
-from beatflow.plans.common import valid_beats_once
+from beatflow.plans.common import DEFAULT_MODEL_ID, valid_beats_once
 from beatflow.plans.quality import write_ingest
 from beatflow.session import materialize, run_dir
-from beatflow.sources.tables import BEAT_MODELS_SCHEMA, beat_csv_lines
+from beatflow.sources.tables import BEAT_MODELS_SCHEMA, beat_csv_lines, beat_models
 
 # Target bytes of one partition of a prepared training table. Iterative fits
 # scan it hundreds of times, so every core gets a partition at least, and a
@@ -42,16 +44,17 @@ BYTES_PER_ROW_PER_SAMPLE = 8
 # ---------------------------------------------------------------- prepared inputs
 
 
-def _prepare(rows: DataFrame, key: str, keep: str | None = None, width: int = B.BEAT_WIDTH) -> DataFrame:
+def _prepare(rows: DataFrame, key: str, keep: str | None = None, width: int = B.BEAT_WIDTH, extra: tuple[str, ...] = ()) -> DataFrame:
     """Features, role, fold and split columns, materialised and right-sized.
 
     ``key`` feeds the hash buckets; ``keep`` is the id column carried along
-    (defaults to ``key``).
+    (defaults to ``key``), along with ``extra`` columns.
     """
     k = F.col(key)
     keep = keep or key
     df = to_features(rows).select(
         keep,
+        *extra,
         "label",
         "features",
         F.when(hash_bucket(k, "split", 100) >= B.TEST_BUCKET_FROM, "test").otherwise("train").alias("split"),
@@ -65,9 +68,9 @@ def _prepare(rows: DataFrame, key: str, keep: str | None = None, width: int = B.
     return df.repartition(parts, keep).sortWithinPartitions(keep).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def prepared_beats(spark: SparkSession, root: str) -> DataFrame:
-    """Valid beats, each once, ready for MLlib, with their split columns."""
-    return _prepare(valid_beats_once(spark, root, "beat_id", "label", "signal"), "beat_id")
+def prepared_beats(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """Valid beats, each once, ready for training, with their split columns."""
+    return _prepare(valid_beats_once(spark, root, "beat_id", "label", "signal", *extra), "beat_id", extra=extra)
 
 
 def prepared_lines(spark: SparkSession, root: str, ingest_dir: str | None = None) -> DataFrame:
@@ -192,6 +195,43 @@ def compare_families(spark: SparkSession, root: str) -> DataFrame:
     return M.scores(M.confusion_cells(scored, by=["family"]), by=["family"]).select("family", "n", "accuracy", "weighted_f1")
 
 
+def crossvalidate_by_record(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy on unseen patients: predict every beat with a logistic model trained
+    without any beat of its monitoring record.
+
+    Records fall into five folds by hash. The five models are trained together."""
+    data = prepared_beats(spark, root, "record_id").withColumn("fold", hash_bucket(F.col("record_id"), "record", B.N_FOLDS))
+    tasks = [Task("logistic", fold) for fold in range(B.N_FOLDS)]
+    masked = data.withColumn("held", F.pow(F.lit(2), "fold").cast("long"))
+    models = fit_together(masked, tasks, [100], context(data)["n_classes"])
+    classes = predicted_classes([models[task, 100] for task in tasks])(vector_to_array("features"))
+    return data.select("beat_id", "record_id", "fold", "label", F.get(classes, F.col("fold")).cast("double").alias("prediction"))
+
+
+def retrain_and_promote(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL_ID, store: str | None = None) -> DataFrame:
+    """Retrain a stored model on the labelled beats with its own settings, and go on with
+    whichever of the two has the higher weighted F1 on the test beats; the stored one stays
+    if they are equal.
+
+    The winner becomes the served version in ``store`` (see ``model_store``). Returns its units."""
+    stored_rows = beat_models(spark, root).where(F.col("model_id") == model_id)
+    stored, (strategy, params) = load_model(stored_rows, model_id), stored_rows.select("strategy", "params").first()
+    settings = {"maxIter": "100", **dict(pair.split("=") for pair in params.split(",") if pair)}
+    task, limit = FAMILIES[stored.family].task(settings, 0), int(settings["maxIter"])
+    data = prepared_beats(spark, root)
+    rows = _train(data).withColumn("held", F.lit(0))
+    retrained = fit_together(rows, [task], [limit], context(data)["n_classes"], hidden=len(stored.layers[0]))[task, limit]
+
+    classes = predicted_classes([stored, retrained])(vector_to_array("features"))
+    scored = _test(data).select("label", F.posexplode(classes).alias("model", "prediction"))
+    f1 = {r.model: r.weighted_f1 for r in M.scores(M.confusion_cells(scored, ["model"]), ["model"]).collect()}
+    stored_f1, new_f1 = f1.get(0), f1.get(1)
+    source, winner = ("retrained", retrained) if f1 and new_f1 > stored_f1 else ("stored", stored)
+    promote(spark, store or run_dir(spark, "served-models"), winner, model_id, strategy, params)
+    units = [(source, layer, unit, bias, weights, stored_f1, new_f1) for *_, layer, unit, bias, weights in unit_rows(winner, model_id, strategy, params)]
+    return spark.createDataFrame(units, "source string, layer int, unit int, bias double, weights array<double>, stored_f1 double, new_f1 double")
+
+
 # ---------------------------------------------------------------- tuning
 
 

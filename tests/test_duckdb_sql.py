@@ -3,14 +3,14 @@ as DuckDB running that SQL over the same tables (clean and odd copies)."""
 
 import pytest
 
-from beatflow.plans import evaluation, quality
+from beatflow.plans import evaluation, monitoring, quality
 from beatflow.streaming import monitor
 from compare import duckdb_rows, same_rows
 from conftest import data_root
 
 CASES = [
     (mod, name[:-4].lower(), name)
-    for mod in (quality, evaluation, monitor)
+    for mod in (quality, evaluation, monitor, monitoring)
     for name in dir(mod)
     if name.endswith("_SQL") and not name.startswith("_")
 ]
