@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatflow.llm import bpe, decontamination, hilbert_sharding, jaccard_join, language_id, line_dedup, ordinal_quality, pii, quality_rules
+from beatflow.llm import bpe, decontamination, hilbert_sharding, html_extraction, jaccard_join, language_id, line_dedup, ordinal_quality, pii, quality_rules
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +125,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.array_sort(F.concat(*base, added))["name"], ",").alias("spans"),
         F.size("added").cast("long").alias("n_added"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of every web page, without what surrounds it."""
+    pages = html_extraction.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
