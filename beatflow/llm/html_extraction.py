@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -41,6 +42,16 @@ WHOLE_NAME = re.compile(NAMES, re.I)
 NAME = re.compile(rf"(?:.*[-_])?(?:{NAMES})(?:[-_].*)?", re.I)
 
 
+@lru_cache(maxsize=10_000)
+def _kind(tag: str, names: tuple) -> tuple[str, bool, bool]:
+    """What the tag and names of an element say: its part of the role, whether it is left
+    out, and whether it starts an article."""
+    classes, *_, role = names
+    main = tag in ("main", "article") or role == "main"
+    unfit = (WHOLE_NAME if tag in ("html", "body", "main", "article") else NAME).fullmatch
+    return re.sub(r"\d+", "", f"{tag}.{classes}") + "!" * main, tag in LEFT_OUT or any(map(unfit, " ".join(names).split())), main
+
+
 class Page(HTMLParser):
     """The elements of a page and its texts, each with the element that holds it. A
     text of None separates blocks."""
@@ -63,14 +74,12 @@ class Page(HTMLParser):
             if tag == "br":
                 self.texts.append((self.open[-1], "\n"))
             return
-        above, named = self.open[-1], {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        names = " ".join(named.get(k, "") for k in ("class", "id", "role")).split()
-        unfit = (WHOLE_NAME if tag in ("html", "body", "main", "article") else NAME).fullmatch
-        main = tag in ("main", "article") or named.get("role") == "main"
+        above, named = self.open[-1], dict(attrs)
+        part, left_out, main = _kind(tag, tuple(named.get(name) or "" for name in ("class", "id", "role")))
         self.tags.append(tag)
         self.parents.append(above)
-        self.roles.append(xxhash.xxh64_intdigest(re.sub(r"\d+", "", f"{tag}.{named.get('class', '')}") + "!" * main, self.roles[above]) >> 1)
-        self.left_out.append(self.left_out[above] or tag in LEFT_OUT or "hidden" in named or any(map(unfit, names)) or (tag == "header" and not self.main[above]))
+        self.roles.append(xxhash.xxh64_intdigest(part, self.roles[above]) >> 1)
+        self.left_out.append(self.left_out[above] or left_out or "hidden" in named or (tag == "header" and not self.main[above]))
         self.main.append(self.main[above] or main)
         self.linked.append(self.linked[above] or tag == "a")
         self.open.append(len(self.tags) - 1)
@@ -154,9 +163,9 @@ def _page_roles(html: str) -> dict[int, list]:
 
 def _roles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
-            rows = [(host, page, role, *row) for role, row in _page_roles(html).items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "role", "n", "depth", "main", "letters", "linked", "text"])
+        pages = zip(batch["host"], batch["page"], batch["html"])
+        rows = [(host, page, role, *row) for host, page, html in pages for role, row in _page_roles(html).items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "role", "n", "depth", "main", "letters", "linked", "text"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
