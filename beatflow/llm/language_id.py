@@ -7,7 +7,8 @@ raises the likelihood of labelled words by expectation-maximisation, one languag
 per task, on a bounded sample of documents.
 
 Only words that a task has not seen lately are scored, many at a time. Words are
-lower-cased, keep a leading space, and count in parts of 32 bytes where longer.
+lower-cased and keep a leading space. Those over 32 bytes, whose probabilities may be
+too small for a number, are summed one by one in logarithms.
 
 Texts that are null or have no letter are ``und`` with score 0. Without any
 labelled document every text is.
@@ -28,19 +29,17 @@ from pyspark.sql import functions as F
 from beatflow.llm.text import slices
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-LONGEST_PIECE = 8
-LONGEST_PART = 32
-CACHED_WORDS = 400_000
+LONG_WORD = 32
+CACHED_BYTES = 1 << 22
 UNKNOWN = "und"
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
-    """Pieces of up to eight bytes, every single byte among them. ``path``
-    defaults to the multilingual file in the folder TOKENIZER_DIR."""
+    """The pieces of a vocabulary, every single byte among them. ``path`` defaults to the multilingual file in the folder TOKENIZER_DIR."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]) for line in lines}
-    return sorted({p for p in pieces if len(p) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+    return sorted(pieces | {bytes([b]) for b in range(256)})
 
 
 class Segmenter:
@@ -48,77 +47,120 @@ class Segmenter:
 
     def __init__(self, pieces: list[bytes]):
         self.size = len(pieces)
-        self.tables = []
-        for length in range(1, LONGEST_PIECE + 1):
-            own = sorted((int.from_bytes(p, "little"), i) for i, p in enumerate(pieces) if len(p) == length)
-            self.tables.append((np.array([k for k, _ in own], np.uint64), np.array([i for _, i in own], np.int64)))
-
-    def groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """Row numbers, lengths, and for each piece length the piece that starts
-        at each byte (``size`` for none), of words of similar length."""
+        self.steps: dict[int, int] = {}  # of a trie: node * 256 + byte to the next node
+        ends = {}
+        for number, piece in enumerate(pieces):
+            node = 0
+            for byte in piece:
+                node = self.steps.setdefault(node << 8 | byte, len(self.steps) + 1)
+            ends[node] = number
+        self.keys = np.array(sorted(self.steps), np.int64)
+        self.nodes = np.array([self.steps[key] for key in self.keys.tolist()], np.int64)
+        self.piece_at = np.array([ends.get(node, self.size) for node in range(len(self.steps) + 1)], np.int64)
+        self.ends = ends
+
+    def groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+        """Row numbers and lengths of words of similar length, up to ``LONG_WORD``, and
+        for each place the pieces that end there: where they start, and which each word has
+        (``size`` for none)."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        for least, width in ((0, 6), (6, 10), (10, 16), (16, LONGEST_PART)):
+        for least, width in ((0, 6), (6, 10), (10, 16), (16, LONG_WORD)):
             rows = np.flatnonzero((lengths > least) & (lengths <= width))
             for at in range(0, len(rows), 4096):
                 part = rows[at : at + 4096]
-                raw = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in part), np.uint8).reshape(-1, width).astype(np.uint64)
-                key, found = np.zeros_like(raw), []
-                for shift, (keys, ids) in enumerate(self.tables[:width]):
-                    key = key[:, : width - shift] | raw[:, shift:] << np.uint64(8 * shift)
-                    if len(keys):
-                        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                        found.append(np.where(keys[place] == key, ids[place], self.size))
-                    else:
-                        found.append(np.full(key.shape, self.size))
-                yield part, lengths[part], found
-
-    def forward(self, found: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
-        """Summed probability of each word's first bytes, per language.
-        ``chance`` has a row per piece and a last row of zeros."""
-        n, width = found[0].shape
-        total = np.zeros((width + 1, n, chance.shape[1]))
+                raw = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in part), np.uint8).reshape(-1, width)
+                ways: list = [[] for _ in range(width + 1)]
+                for start in range(width):
+                    live, node = np.arange(len(part)), np.zeros(len(part), np.int64)
+                    for end in range(start + 1, width + 1):
+                        key = node << 8 | raw[live, end - 1]
+                        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                        goes_on = self.keys[place] == key
+                        live, node = live[goes_on], self.nodes[place[goes_on]]
+                        if not len(live):
+                            break
+                        pieces = self.piece_at[node]
+                        if (whole := pieces < self.size).any():
+                            ways[end].append((start, live[whole], pieces[whole]))
+                yield part, lengths[part], ways
+
+    def forward(self, n: int, ways: list, chance: np.ndarray) -> np.ndarray:
+        """Summed probability of each word's first bytes, per language. ``chance`` has a
+        row per piece."""
+        total = np.zeros((len(ways), n, chance.shape[1]))
         total[0] = 1
-        for end in range(1, width + 1):
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
-                total[end] += total[end - length] * chance[found[length - 1][:, end - length]]
+        for end, found in enumerate(ways):
+            for start, rows, pieces in found:
+                total[end, rows] += total[start, rows] * chance[pieces]
         return total
 
+    def pieces_from(self, word: bytes, start: int) -> Iterator[tuple[int, int]]:
+        """End and number of every piece that starts at ``start``."""
+        node = 0
+        for end in range(start, len(word)):
+            node = self.steps.get(node << 8 | word[end])
+            if node is None:
+                return
+            if node in self.ends:
+                yield end + 1, self.ends[node]
+
     def log_likelihood(self, words: list[bytes], chance: np.ndarray) -> np.ndarray:
         out = np.zeros((len(words), chance.shape[1]))
-        for rows, lengths, found in self.groups(words):
-            out[rows] = np.log(self.forward(found, chance)[lengths, np.arange(len(rows))])
+        with np.errstate(divide="ignore"):
+            for rows, lengths, ways in self.groups(words):
+                out[rows] = np.log(self.forward(len(rows), ways, chance)[lengths, np.arange(len(rows))])
+            log_chance = np.log(chance)
+        for row, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                ahead = {0: np.zeros(chance.shape[1])}
+                for start in range(len(word)):
+                    if (so_far := ahead.pop(start, None)) is not None:
+                        for end, piece in self.pieces_from(word, start):
+                            more = so_far + log_chance[piece]
+                            ahead[end] = np.logaddexp(ahead[end], more) if end in ahead else more
+                out[row] = ahead.get(len(word), -np.inf)
         return out
 
+    def expect(self, word: bytes, count: float, log_chance: np.ndarray, expected: np.ndarray) -> None:
+        """Add how often a long word is expected to hold each piece."""
+        ahead, behind = np.full(len(word) + 1, -np.inf), np.full(len(word) + 1, -np.inf)
+        ahead[0] = behind[-1] = 0
+        for start in range(len(word)):
+            for end, piece in self.pieces_from(word, start):
+                ahead[end] = np.logaddexp(ahead[end], ahead[start] + log_chance[piece])
+        for start in range(len(word) - 1, -1, -1):
+            for end, piece in self.pieces_from(word, start):
+                rest = log_chance[piece] + behind[end]
+                behind[start] = np.logaddexp(behind[start], rest)
+                expected[piece] += count * np.exp(ahead[start] + rest - ahead[-1])
+
 
-def _parts(text: str) -> list[bytes]:
-    words = [b" " + word for word in text.lower().encode().split()]
-    if max(map(len, words), default=0) > LONGEST_PART:
-        return [word[i : i + LONGEST_PART] for word in words for i in range(0, len(word), LONGEST_PART)]
-    return words
+def _words(text: str) -> list[bytes]:
+    return [b" " + word for word in text.lower().encode().split()]
 
 
 def fit_pieces(segmenter: Segmenter, words: list[bytes], counts: np.ndarray, rounds: int = 4) -> np.ndarray:
     """Piece probabilities of one language by expectation-maximisation. Unseen
     pieces keep a small share, so no word is impossible."""
-    chance = np.append(np.full(segmenter.size, 1 / segmenter.size), 0)[:, None]
+    chance = np.full((segmenter.size, 1), 1 / segmenter.size)
     groups = list(segmenter.groups(words))
     for _ in range(rounds):
-        expected = np.zeros(segmenter.size + 1)
-        for rows, lengths, found in groups:
-            n, width = found[0].shape
-            ahead = segmenter.forward(found, chance)[:, :, 0]
-            behind = np.zeros((width + 1, n))
+        expected = np.full(segmenter.size, 0.01)
+        for rows, lengths, ways in groups:
+            n = len(rows)
+            ahead = segmenter.forward(n, ways, chance)[:, :, 0]
+            behind = np.zeros((len(ways), n))
             behind[lengths, np.arange(n)] = counts[rows] / ahead[lengths, np.arange(n)]
-            for start in range(width - 1, -1, -1):
-                for length in range(1, min(width - start, LONGEST_PIECE) + 1):
-                    pieces = found[length - 1][:, start]
-                    rest = chance[pieces, 0] * behind[start + length]
-                    behind[start] += rest
-                    expected += np.bincount(pieces, ahead[start] * rest, minlength=len(expected))
-        expected[:-1] += 0.01
-        expected[-1] = 0
+            for end in range(len(ways) - 1, 0, -1):
+                for start, own, pieces in ways[end]:
+                    rest = chance[pieces, 0] * behind[end, own]
+                    behind[start, own] += rest
+                    expected += np.bincount(pieces, ahead[start, own] * rest, minlength=len(expected))
+        for word, count in zip(words, counts):
+            if len(word) > LONG_WORD:
+                segmenter.expect(word, count, np.log(chance[:, 0]), expected)
         chance = (expected / expected.sum())[:, None]
-    return chance[:-1, 0]
+    return chance[:, 0]
 
 
 def train(docs: DataFrame, pieces: list[bytes], documents_per_language: int = 1000) -> dict[str, np.ndarray]:
@@ -136,7 +178,7 @@ def train(docs: DataFrame, pieces: list[bytes], documents_per_language: int = 10
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         counts: dict[bytes, int] = {}
         for text in rows["text"]:
-            for word in _parts(text):
+            for word in _words(text):
                 counts[word] = counts.get(word, 0) + 1
         ordered = sorted(counts)
         chance = fit_pieces(Segmenter(pieces), ordered, np.array([counts[w] for w in ordered], float))
@@ -150,19 +192,20 @@ def identify(text: Column, model: dict[str, np.ndarray], pieces: list[bytes]) ->
     """A struct of ``lang`` and ``score``, the share of the best language in the
     summed likelihood of all."""
     names = list(model)
-    chance = np.vstack([np.stack(list(model.values()), 1), np.zeros(len(names))]) if names else None
+    chance = np.stack(list(model.values()), 1) if names else None
 
-    @F.arrow_udf("lang string, score double")
+    # Marked so that Spark calls it once a text, also where its result is filtered.
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter, known, scores = Segmenter(pieces), {}, None
+        segmenter, known, scores, held = Segmenter(pieces), {}, None, 0
         for batch in batches:
             out = []
             for texts in slices(batch):
-                if scores is None or len(known) > CACHED_WORDS:
-                    known, scores = {}, np.zeros((0, len(names)))
-                split = [_parts(t) if names and t and any(map(str.isalpha, t)) else [] for t in texts]
+                if scores is None or held > CACHED_BYTES:
+                    known, scores, held = {}, np.zeros((0, len(names))), 0
+                split = [_words(t) if names and t and any(map(str.isalpha, t)) else [] for t in texts]
                 new = list(set().union(*split).difference(known))
                 if new:
+                    held += sum(map(len, new))
                     known.update(zip(new, range(len(known), len(known) + len(new))))
                     scores = np.concatenate([scores, segmenter.log_likelihood(new, chance)])
                 for found in split:
@@ -174,4 +217,4 @@ def identify(text: Column, model: dict[str, np.ndarray], pieces: list[bytes]) ->
                     out.append({"lang": names[top], "score": float(1 / np.exp(np.maximum(total - total[top], -700)).sum())})
             yield pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    return best(text)
+    return F.arrow_udf(best, "lang string, score double").asNondeterministic()(text)
