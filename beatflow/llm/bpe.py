@@ -38,7 +38,7 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: splits and merges a chunk once and then looks it up.
 CHUNKS = f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_CHUNKS = 400_000
+CACHED_LETTERS = 1 << 21
 LONG_PIECE = 64
 NONE = np.int64(1) << 62
 
@@ -167,13 +167,16 @@ class Encoder:
         self.pieces_of = regex.compile(SPLIT_PATTERN).findall
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.chunks) > CACHED_CHUNKS:
+        if self.held > CACHED_LETTERS:
             self.chunks.clear()
             self.pieces.clear()
+            self.held = 0
         split = [self.chunks_of(text) if text else [] for text in texts]
         new = {chunk: self.pieces_of(chunk) for chunk in set().union(*split).difference(self.chunks)}
+        self.held += sum(map(len, new))
         pieces = list({piece for found in new.values() for piece in found if piece not in self.pieces})
         self.pieces.update(zip(pieces, self.merger.encode([piece.encode() for piece in pieces])))
         for chunk, found in new.items():
@@ -193,20 +196,39 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     return packed_ids(text)
 
 
+class Decoder:
+    """Turns packed ids back into bytes. Unknown ids raise."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.pieces = [piece for piece, _ in sorted(ranks.items(), key=lambda item: item[1])]
+        if len(self.pieces) != max(ranks.values()) + 1:
+            raise ValueError("ranks must count from 0 without gaps")
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that packed token ids stand for. Unknown ids raise."""
 
-    pieces = [piece for piece, _ in sorted(ranks.items(), key=lambda item: item[1])]
-    if len(pieces) != max(ranks.values()) + 1:
-        raise ValueError("ranks must count from 0 without gaps")
+    decoder = Decoder(ranks)
 
     @F.arrow_udf("binary")
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = pieces.__getitem__
         for batch in batches:
-            yield pa.array(
-                [None if v is None else b"".join(map(token, np.frombuffer(v, "<u4").tolist())) for part in slices(batch) for v in part],
-                pa.binary(),
-            )
+            yield pa.array([None if v is None else decoder.decode(v) for part in slices(batch) for v in part], pa.binary())
 
     return text_bytes(ids)
+
+
+def encode_and_decode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """A struct of packed ``ids`` and the ``bytes`` that they stand for, from one step
+    that holds the vocabulary once."""
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(ranks), Decoder(ranks)
+        for batch in batches:
+            ids = [found for part in slices(batch) for found in encoder.encode(part)]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(decoder.decode, ids), pa.binary())], ["ids", "bytes"])
+
+    return F.arrow_udf(both, "ids binary, bytes binary").asNondeterministic()(text)

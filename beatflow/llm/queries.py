@@ -20,13 +20,12 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every text, decode the ids again, and return the token count and
     the digests of ids and decoded bytes, to compare tokenised corpora."""
-    ranks = bpe.read_ranks()
-    encoded = documents(spark, root).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    encoded = documents(spark, root).select("doc_id", bpe.encode_and_decode(F.col("text"), bpe.read_ranks()).alias("tokens"))
     return encoded.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.bytes", 256).alias("decoded_sha256"),
     )
 
 

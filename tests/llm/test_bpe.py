@@ -8,6 +8,7 @@ from beatflow.llm import bpe
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from rows import documents
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -43,3 +44,11 @@ def test_columns_round_trip(spark):
     for row in rows:
         assert np.frombuffer(row.packed, "<u4").tolist() == tokens.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode() and row.ids == "kept"
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_both_ways_in_one_step(spark):
+    ranks, texts = bpe.read_ranks(), ["Hello there, it's 42!", "", None, "ü" * 5000]
+    docs = documents(spark, texts).select("doc_id", "text", bpe.encode_and_decode(F.col("text"), ranks).alias("t"), bpe.encode(F.col("text"), ranks).alias("ids"))
+    for row in docs.collect():
+        assert row.t.ids == row.ids and row.t.bytes.decode() == (row.text or "")

@@ -64,3 +64,15 @@ def test_rows_with_repeated_or_missing_ids(spark, scratch):
 def test_without_known_languages_texts_stay(spark, scratch):
     docs = documents(spark, ["the old bridge", "мост", "12 34 !?", "", None]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch).collect()) == [0, 1]
+
+
+def test_other_columns_pass_and_empty_tables_stay_empty(spark, scratch):
+    item = "which of these seven rivers flows north through the old grey town"
+    extra = {c: F.lit("mine") for c in ("found", "key", "doc", "tokens", "row", "size", "component_id")}
+    documents(spark, [page("one"), page("two") + item, None]).withColumns(extra).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    (row,) = corpus_pipeline.run(spark, scratch).collect()
+    assert row.doc_id == 0 and all(row[c] == "mine" for c in extra)
+    documents(spark, ["x"]).limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/none/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
