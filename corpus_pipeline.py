@@ -25,8 +25,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.train(docs, pieces)
     if not model:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.select("*", language_id.identify(F.col("text"), model, pieces)["lang"].alias("found"))
-    return found.where(F.col("found") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "found")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language_id.identify(F.col("text"), model, pieces)["lang"].alias("found"))
+    known = found.where(F.col("found") != language_id.UNKNOWN)
+    return known.select(*[F.coalesce("doc.lang", "found").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def row_key() -> Column:
@@ -37,7 +38,8 @@ def row_key() -> Column:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the rows whose key is a ``doc_id`` of ``dropped``."""
-    return docs.withColumn("key", row_key()).join(dropped.toDF("key"), "key", "left_anti").select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
+    return keyed.join(dropped.toDF("key"), "key", "left_anti").select("doc.*")
 
 
 def keep_one_of_equal(docs: DataFrame) -> DataFrame:
@@ -77,10 +79,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add packed token ids and their count. ``text`` is decoded from the ids, so
     what is stored is what a model will see."""
-    ranks = bpe.read_ranks()
-    encoded = docs.withColumn("ids", bpe.encode(F.col("text"), ranks))
-    decoded = encoded.withColumn("text", bpe.decode(F.col("ids"), ranks).cast("string"))
-    return decoded.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    read = docs.select(F.struct("*").alias("doc"), bpe.encode_and_decode(F.col("text"), bpe.read_ranks()).alias("tokens"))
+    whole = read.select("doc.*", F.col("tokens.ids").alias("_ids"), F.col("tokens.bytes").cast("string").alias("_text"))
+    return whole.withColumns({"text": F.col("_text"), "ids": F.col("_ids"), "n_tokens": (F.length("_ids") / 4).cast("long")}).drop("_ids", "_text")
 
 
 STAGES = [
