@@ -3,7 +3,9 @@
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers come from
 patterns and their checks (``PATTERNS``). Looser spellings, such as an address with
 ``(at)``, a phone number without its plus sign or a card number with other separators,
-are candidates only.
+are candidates only. So are secrets: long runs that mix letters and digits, such as
+access tokens and keys, which no pattern tells from checksums and other ids. Hexadecimal runs
+look like checksums, so what stands before them must speak for a secret.
 
 No one labels candidates. Four labelers vote instead: the form of the span (regular
 expressions), lists of well-known endings, issuers and ranges (gazetteers), the check
@@ -39,17 +41,33 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
+#: Kinds of spans that the classifier can add.
+ADDED_KINDS = [*KINDS, "secret"]
+#: Matches whose positions are added up together. Growing one list match by match would
+#: take quadratic time in texts with very many.
+BLOCK = 256
 
 #: Candidates: any of the above, or a looser spelling.
 CANDIDATE = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| ?[(\[](?:at|AT)[)\]] ?)[A-Za-z0-9-]++(?:(?:\.| ?[(\[](?:dot|DOT)[)\]] ?)[A-Za-z0-9-]++)++"
     r"|(?<![A-Za-z0-9.+])[(+]?[0-9](?:[ ()./_-]{0,2}[0-9]){7,18}+(?![A-Za-z0-9])"
+    r"|(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+"
 )
 
 ENDINGS = r"(?i)[.)\] ](?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$"
 PERSONAL_CONTEXT = r"(?i)\b(?:e-?mail|mail|contact|write to|call|phone|tel|fax|mobile|card|visa|mastercard|amex|ip|host)\b[^A-Za-z]*$"
 OTHER_CONTEXT = r"(?i)\b(?:token|key|hash|sha|id|isbn|issn|order|invoice|version|serial|page|no)\b[^A-Za-z]*$"
 
+SECRET_CONTEXT = r"(?i)(?:token|secret|passw(?:or)?d|pwd|key|credentials?|bearer|authorization)[^A-Za-z0-9]*$"
+CHECKSUM_CONTEXT = r"(?i)\b(?:sha-?[0-9]*|md5|hash|checksum|digest|commit|revision|uuid|id|etag|version)[^A-Za-z0-9]*$|[/.?&#][^ ]*$"
+#: Openings of keys that well-known services issue.
+ISSUED_KEYS = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|[sr]k_live_|xox[abprs]-|eyJ)"
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
 def _digits(span: Column) -> Column:
     return F.regexp_replace(span, r"[^0-9]", "")
@@ -87,7 +105,18 @@ def _matches(text: Column, pattern: str, fields, keep) -> Column:
         return F.struct(end.alias("at"), F.when(kept, F.concat(state["found"], found)).otherwise(state["found"]).alias("found"))
 
     kind = "array<struct<" + ", ".join(f"{name}: {of}" for name, of in _FIELDS[: 3 if fields is _span else None]) + ">>"
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")), step, lambda state: state["found"])
+
+    def add_block(done: Column, block: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        return F.concat(done, F.array(F.aggregate(block, F.struct(at.alias("at"), F.array().cast(kind).alias("found")), step)))
+
+    def in_blocks(pairs: Column) -> Column:
+        last = ((F.size(pairs) - 1) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(pairs, b * BLOCK + 1, F.lit(BLOCK)))
+        done = F.aggregate(blocks, F.array().cast(f"array<struct<at: int, found: {kind}>>"), add_block)
+        return F.flatten(F.transform(done, lambda block: block["found"]))
+
+    return _with(pairs, in_blocks)
 
 
 _FIELDS = [("start", "int"), ("end", "int"), ("span", "string"), ("before", "string")]
@@ -126,6 +155,7 @@ def kind_of(span: Column) -> Column:
     size = F.length(_digits(span))
     return (
         F.when(span.rlike("@|[(\\[](?:at|AT)[)\\]]"), "email")
+        .when(span.rlike("[A-Za-z]"), "secret")
         .when(span.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), "ip")
         .when(span.startswith("+") | (size < 13), "phone")
         .otherwise("card")
@@ -135,27 +165,42 @@ def kind_of(span: Column) -> Column:
 LABELERS = ["form", "gazetteer", "check", "context"]
 
 
-def votes(span: Column, before: Column) -> list[Column]:
-    """What each labeler says: 1 personal, 0 not, -1 nothing."""
-    kind, digits = kind_of(span), _digits(span)
+def votes(span: Column, before: Column) -> Column:
+    """An array of what each labeler says: 1 personal, 0 not, -1 nothing."""
+    read = F.struct(span.alias("span"), before.alias("before"), kind_of(span).alias("kind"), _digits(span).alias("digits"))
+    return _with(read, lambda c: F.array(*_votes(c["span"], c["before"], c["kind"], c["digits"])))
+
+
+def _votes(span: Column, before: Column, kind: Column, digits: Column) -> list[Column]:
     say = lambda yes, no: F.when(yes, 1).when(no, 0).otherwise(-1)
-    form = F.when(kind == "email", span.rlike(r"^[^ ]+@[^ ]+$")).when(kind == "phone", span.rlike(r"^(?:\+|\()")).otherwise(span.rlike(r"^[0-9. -]+$"))
+    form = F.when(kind == "email", span.rlike(r"^[^ ]+@[^ ]+$")).when(kind == "secret", span.rlike(r"^(?![0-9a-fA-F]{32,}$)[A-Za-z0-9+/]{20,}$|_"))
+    form = form.when(kind == "phone", span.rlike(r"^(?:\+|\()")).otherwise(span.rlike(r"^[0-9. -]+$"))
     listed = (
         F.when(kind == "email", span.rlike(ENDINGS))
+        .when(kind == "secret", F.when(span.rlike(ISSUED_KEYS), True).when(span.rlike("^[0-9a-fA-F]{8}-"), False))
         .when(kind == "card", digits.rlike("^[3-6]"))
         .when(kind == "ip", ~span.rlike(r"^(?:0|127|255)\."))
         .otherwise(digits.rlike("^(?:1|3[0-9]|4[0-9]|0)"))
     )
     checked = F.when(kind == "card", F.coalesce(_luhn(digits), F.lit(False))).when(kind == "phone", F.length(digits).between(9, 13))
-    checked = checked.when(kind == "ip", _holds("ip", span))
-    return [say(form, ~form), say(listed, ~listed), say(checked, ~checked), say(before.rlike(PERSONAL_CONTEXT), before.rlike(OTHER_CONTEXT))]
+    checked = checked.when(kind == "ip", _holds("ip", span)).when(kind == "secret", span.rlike("(?:[A-Za-z]+[0-9]+){3}"))
+    secret = kind == "secret"
+    personal = F.when(secret, before.rlike(SECRET_CONTEXT)).otherwise(before.rlike(PERSONAL_CONTEXT))
+    other = F.when(secret, before.rlike(CHECKSUM_CONTEXT)).otherwise(before.rlike(OTHER_CONTEXT))
+    return [say(form, ~form), say(listed, ~listed), say(checked, ~checked), say(personal, other)]
 
 
 def _features(span: Column, before: Column) -> Column:
     """Numbers with few values each: votes for and against, kind, separators."""
-    said = votes(span, before)
-    flags = [v == side for v in said for side in (1, 0)] + [kind_of(span) == k for k in KINDS]
-    return F.array(*[f.cast("double") for f in [*flags, span.contains(" "), span.rlike("[/_]")]])
+
+    def numbers(c: Column) -> Column:
+        said = [c["votes"][i] for i in range(len(LABELERS))]
+        flags = [v == side for v in said for side in (1, 0)] + [c["kind"] == k for k in ADDED_KINDS]
+        # Letters and digits alone do not make a secret; what stands before them counts most.
+        flags += [(c["kind"] == "secret") & (said[-1] == side) for side in (1, 0)]
+        return F.array(*[flag.cast("double") for flag in [*flags, c["span"].contains(" "), c["span"].rlike("[/_]")]])
+
+    return _with(F.struct(span.alias("span"), kind_of(span).alias("kind"), votes(span, before).alias("votes")), numbers)
 
 
 class Reliability(NamedTuple):
@@ -204,15 +249,19 @@ def train(docs: DataFrame) -> Classifier | None:
     """The span classifier of a corpus; None where it has no candidate."""
     found = docs.select(F.explode(candidates(F.col("text"))).alias("c"))
     span, before = F.col("c.span"), F.col("c.before")
-    counted = found.select(F.array(*votes(span, before)).alias("votes"), _features(span, before).alias("features")).groupBy("votes", "features").count()
-    rows = sorted((tuple(r["votes"]), list(r["features"]), r["count"]) for r in counted.collect())
+    read = found.select((kind_of(span) == "secret").alias("secret"), votes(span, before).alias("votes"), _features(span, before).alias("features"))
+    counted = read.groupBy("secret", "votes", "features").count()
+    rows = sorted((r["secret"], tuple(r["votes"]), list(r["features"]), r["count"]) for r in counted.collect())
     if not rows:
         return None
-    counts: dict[tuple[int, ...], int] = {}
-    for vote, _, n in rows:
-        counts[vote] = counts.get(vote, 0) + n
-    model = estimate(counts)
-    soft = [(x, float(y), n * (model.belief(vote) if y else 1 - model.belief(vote))) for vote, x, n in rows for y in (0, 1)]
+    # A labeler may judge addresses and numbers well but secrets badly, so each has its own estimate.
+    counts: dict[bool, dict[tuple[int, ...], int]] = {}
+    for secret, vote, _, n in rows:
+        of = counts.setdefault(secret, {})
+        of[vote] = of.get(vote, 0) + n
+    models = {secret: estimate(of) for secret, of in counts.items()}
+    belief = {(secret, vote): models[secret].belief(vote) for secret, vote, _, _ in rows}
+    soft = [(x, float(y), n * (belief[secret, vote] if y else 1 - belief[secret, vote])) for secret, vote, x, n in rows for y in (0, 1)]
     table = docs.sparkSession.createDataFrame(soft, "features array<double>, label double, weight double").coalesce(1)
     fitted = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(table.withColumn("features", array_to_vector("features")))
     return Classifier([float(w) for w in fitted.coefficients], float(fitted.intercept))
@@ -224,7 +273,9 @@ def find(text: Column, classifier: Classifier | None) -> tuple[dict[str, Column]
     base = pattern_spans(text)
     if classifier is None:
         return base, F.slice(candidates(text), 1, 0)
-    return base, F.filter(candidates(text), lambda c: classifier.accepts(c["span"], c["before"]))
+    # A well-formed address always touches a span of its pattern, so it needs no judging.
+    plain = lambda span: span.rlike(r"^[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++$")
+    return base, F.filter(candidates(text), lambda c: F.when(plain(c["span"]), False).otherwise(classifier.accepts(c["span"], c["before"])))
 
 
 def spans(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
@@ -232,7 +283,13 @@ def spans(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
     candidates that touch none of them, with their ``kind``."""
     base, accepted = find(F.col("text"), classifier)
     read = docs.select("doc_id", *[column.alias(kind) for kind, column in base.items()], accepted.alias("accepted"))
-    taken = F.concat(*KINDS)
-    free = F.filter("accepted", lambda c: ~F.exists(taken, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    named = F.transform(free, lambda c: F.struct(kind_of(c["span"]).alias("kind"), c["start"], c["end"], c["span"]))
-    return read.select("doc_id", *KINDS, named.alias("added"))
+    # Most accepted candidates are pattern spans. Comparing names drops those in linear time.
+    name = lambda kind, s: F.concat_ws(":", s["start"].cast("string"), s["end"].cast("string"), kind, s["span"])
+    taken = F.concat(*[F.transform(kind, lambda s, kind=kind: name(F.lit(kind), s)) for kind in KINDS])
+    other = F.array_except(F.transform("accepted", lambda s: name(kind_of(s["span"]), s)), taken)
+    parts = F.transform(other, lambda n: F.split(n, ":", 4))
+    named = F.transform(
+        parts, lambda p: F.struct(p[2].alias("kind"), p[0].cast("int").alias("start"), p[1].cast("int").alias("end"), p[3].alias("span"))
+    )
+    free = F.filter(named, lambda c: ~F.exists(F.concat(*KINDS), lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    return read.select("doc_id", *KINDS, free.alias("added"))

@@ -115,7 +115,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     )
     named = lambda i, kind: F.transform(kind, lambda s: name(F.lit(i), F.lit(kind), s))
     base = [named(i, kind) for i, kind in enumerate(pii.KINDS)]
-    order = lambda kind: F.array_position(F.array(*map(F.lit, pii.KINDS)), kind).cast("int") - 1
+    order = lambda kind: F.array_position(F.array(*map(F.lit, pii.ADDED_KINDS)), kind).cast("int") - 1
     added = F.transform("added", lambda s: name(order(s["kind"]), s["kind"], s))
     return found.select(
         "doc_id",
@@ -123,6 +123,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.concat(*base)["name"], ","), 256).alias("base_sha256"),
         F.array_join(F.array_sort(F.concat(*base, added))["name"], ",").alias("spans"),
         F.size("added").cast("long").alias("n_added"),
+        F.size(F.filter("added", lambda s: s["kind"] == "secret")).cast("long").alias("n_secret"),
+        F.size(F.concat(*pii.KINDS, F.transform("added", lambda s: s.dropFields("kind")))).cast("long").alias("n_spans"),
     )
 
 

@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 from beatflow.llm import pii
@@ -66,3 +67,19 @@ def test_classifier_adds_loose_spellings(spark):
     assert not any(added[i] for i in [*range(40), 42])
     assert pii.train(documents(spark, ["nothing", None])) is None
     assert all(not r.added for r in pii.spans(df, None).collect())
+
+
+def test_secrets_are_told_from_checksums(spark):
+    run = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    texts = [f'the api token = "{run(i)}" is set' for i in range(30)] + [f"see commit {run(i)} for more" for i in range(30, 60)]
+    df = documents(spark, texts)
+    rows = {r.doc_id: r.added for r in pii.spans(df, pii.train(df)).collect()}
+    assert all([(s.kind, s.span) for s in rows[i]] == [("secret", run(i))] for i in range(30))
+    assert not any(rows[i] for i in range(30, 60))
+
+
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"user{i}@example.org" for i in range(20_000))
+    df = documents(spark, [text, "write to ann (at) example.org"])
+    row = pii.spans(df, pii.train(df)).where("doc_id = 0").first()
+    assert [(s.start, s.end) for s in row.email] == list(brute_force("email", text)) and not row.added
