@@ -245,7 +245,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
     pairs = pairs.checkpoint()
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
     read = texts.join(_sendable(nodes), "node", "left_semi").select("node", "class", _tokens(F.col("text"), n).alias("own"))
-    sets = read.where(F.col("class") == F.col("own.class")).select("node", "own.tokens").dropDuplicates(["node"])
+    sets = read.where(F.col("class") == F.col("own.class")).select("node", "own.tokens").dropDuplicates(["node"]).checkpoint()
     side = lambda name: sets.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
     union = F.size("a_tokens") + F.size("b_tokens") - both
