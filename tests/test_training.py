@@ -43,6 +43,16 @@ def test_families_compared_on_the_same_rows(spark):
     assert all(r.accuracy > 0.7 for r in rows)
 
 
+def test_every_core_gets_as_many_partitions_as_the_others(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(200).select("id", F.lit(1).alias("label"), F.array(*map(F.lit, (0.5, 0.25))).alias("signal"))
+    table_bytes = 200 * 2 * T.BYTES_PER_ROW_PER_SAMPLE
+    for most, each in ((table_bytes, 1), (table_bytes / (1.5 * cores), 2)):
+        monkeypatch.setattr(T, "TARGET_PARTITION_BYTES", most)
+        prepared = T._prepare(rows, "id", width=2)
+        assert prepared.rdd.getNumPartitions() == each * cores and prepared.count() == 200
+
+
 def test_full_l1_is_intercept_only(spark):
     root = data_root("sf0.01")
     out = T.fit_logistic_full_l1(spark, root).collect()
